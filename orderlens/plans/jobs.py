@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import tables
-from orderlens.operators import breakdowns, prepare
+from orderlens.operators import (
+    breakdowns,
+    customers,
+    discounts,
+    prepare,
+    profiling,
+    rankings,
+    trends,
+)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +95,141 @@ def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.monthly_summary(_lines(spark, tables_dir))
+
+
+# --- trends ----------------------------------------------------------------
+
+def yoy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.yoy_trend(_lines(spark, tables_dir))
+
+
+def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_trend(_lines(spark, tables_dir))
+
+
+def monthly_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_running_total(_lines(spark, tables_dir))
+
+
+def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_share(_lines(spark, tables_dir))
+
+
+# --- discount impact -------------------------------------------------------
+
+def discount_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.discount_band_summary(_lines(spark, tables_dir))
+
+
+def discount_profit_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.discount_profit_curve(_lines(spark, tables_dir))
+
+
+def breakeven_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.breakeven_discount(_lines(spark, tables_dir))
+
+
+def discount_profit_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.discount_profit_points(_lines(spark, tables_dir))
+
+
+# --- customers -------------------------------------------------------------
+
+def customer_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_tiers(_lines(spark, tables_dir))
+
+
+def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_pareto(_lines(spark, tables_dir))
+
+
+def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_concentration(_lines(spark, tables_dir))
+
+
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.top_customers(_lines(spark, tables_dir))
+
+
+# --- rankings and findings -------------------------------------------------
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_products(_lines(spark, tables_dir))
+
+
+def top_bottom_subcategories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_bottom_subcategories(_lines(spark, tables_dir))
+
+
+def best_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.best_region(_lines(spark, tables_dir))
+
+
+def best_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.best_segment(_lines(spark, tables_dir))
+
+
+def ranked_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.ranked_breakdowns(_lines(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.preview_rows(_lines(spark, tables_dir))
+
+
+def business_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.business_findings(_lines(spark, tables_dir))
+
+
+def aggregation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.aggregation_stats(_lines(spark, tables_dir))
+
+
+# --- profiling and data quality -------------------------------------------
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.table_shape(_lines(spark, tables_dir))
+
+
+def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.missing_values(_lines(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(_lines(spark, tables_dir))
+
+
+def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.date_range(_lines(spark, tables_dir))
+
+
+def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.numeric_summary(_lines(spark, tables_dir))
+
+
+def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_numeric_summary(_lines(spark, tables_dir))
+
+
+def typical_order_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.typical_order_line(_lines(spark, tables_dir))
+
+
+def approx_typical_order_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_typical_order_line(_lines(spark, tables_dir))
+
+
+def histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.histograms(_lines(spark, tables_dir))
+
+
+def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.dimension_values(_lines(spark, tables_dir))
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(_lines(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.quality_report(_lines(spark, tables_dir))
