@@ -34,7 +34,7 @@ DISCOUNT_BANDS = [
 
 def clean_measures(lines: DataFrame) -> DataFrame:
     """NaN in sales, discount and profit becomes null; other columns are untouched."""
-    return lines.withColumns({c: nan_to_null(c) for c in MEASURE_COLUMNS})
+    return lines.withColumns({c: nan_to_null(c) for c in MEASURE_COLUMNS if c in lines.columns})
 
 
 def order_year(order_date_text: str | Column = "order_date") -> Column:

@@ -17,6 +17,7 @@ from orderlens.operators import (
     prepare,
     profiling,
     rankings,
+    selections,
     trends,
 )
 
@@ -233,3 +234,32 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.quality_report(_lines(spark, tables_dir))
+
+
+# --- dashboard selections ------------------------------------------------
+
+# The dashboard's example selection: two order years, every category, two regions.
+EXAMPLE_YEARS = [2015, 2016]
+EXAMPLE_REGIONS = ["West", "East"]
+
+
+def filter_selection(spark: SparkSession, tables_dir: str, years=None, categories=None,
+                     regions=None) -> DataFrame:
+    """Lines of one selection; without arguments, the dashboard's example selection."""
+    if years is None and categories is None and regions is None:
+        years, regions = EXAMPLE_YEARS, EXAMPLE_REGIONS
+    return selections.filter_selection(_lines(spark, tables_dir), years, categories, regions)
+
+
+def selection_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_kpis(_lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
+def selection_yoy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_yoy_trend(
+        _lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
+def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_summary(
+        _lines(spark, tables_dir), tables.selections(spark, tables_dir))
