@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens import tables
+from orderlens import storage, tables
 from orderlens.operators import (
     breakdowns,
     customers,
@@ -17,9 +17,11 @@ from orderlens.operators import (
     prepare,
     profiling,
     rankings,
+    reports,
     selections,
     trends,
 )
+from orderlens.sources import csv_files
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,3 +265,43 @@ def selection_yoy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.selection_summary(
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
+# --- reports and exports --------------------------------------------------
+
+def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_report(_lines(spark, tables_dir))
+
+
+def segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_report(_lines(spark, tables_dir))
+
+
+def yoy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.yoy_report(_lines(spark, tables_dir))
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.export_report_csv(_lines(spark, tables_dir))
+
+
+def export_aggregation_results(spark: SparkSession, tables_dir: str,
+                               output_dir: str | None = None) -> DataFrame:
+    """Write the region-category-segment and monthly running-total tables as CSV data sets.
+
+    Without ``output_dir`` the data sets go to a new folder of this run under
+    the session's shared folder, written in overwrite mode. A caller's own
+    ``output_dir`` must not hold these data sets yet: this library does not
+    delete folders it did not create. Returns the row count of each written set.
+    """
+    lines = _lines(spark, tables_dir)
+    target = output_dir or storage.new_run_dir(spark, "aggregation_results")
+    return csv_files.export_csv_datasets(
+        spark,
+        {
+            "region_category_segment": breakdowns.region_category_segment(lines),
+            "monthly": trends.monthly_running_total(lines),
+        },
+        target,
+        replace=output_dir is None,
+    )
