@@ -14,6 +14,7 @@ from orderlens.operators import (
     breakdowns,
     customers,
     discounts,
+    model,
     prepare,
     profiling,
     rankings,
@@ -305,3 +306,41 @@ def export_aggregation_results(spark: SparkSession, tables_dir: str,
         target,
         replace=output_dir is None,
     )
+
+
+# --- profit model ---------------------------------------------------------
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.train_test_split(_lines(spark, tables_dir))
+
+
+def polynomial_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.polynomial_features(_lines(spark, tables_dir))
+
+
+def profit_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.profit_model(_lines(spark, tables_dir))
+
+
+def linear_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.linear_baseline(_lines(spark, tables_dir))
+
+
+def profit_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.profit_regression(_lines(spark, tables_dir))
+
+
+def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.model_coefficients(_lines(spark, tables_dir))
+
+
+def coefficient_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.coefficient_effects(_lines(spark, tables_dir))
+
+
+def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.score_orders(_lines(spark, tables_dir), tables.scoring_lines(spark, tables_dir))
+
+
+def what_if_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.what_if_scenarios(_lines(spark, tables_dir))
