@@ -19,8 +19,8 @@ MONEY_SUM_TYPE = f"decimal(28,{MONEY_SCALE})"
 
 # Accepted text forms of a date: month/day/year with one- or two-digit month
 # and day, and ISO year-month-day.
-SLASH_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SLASH_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:

@@ -22,7 +22,7 @@ from orderlens.operators import (
     selections,
     trends,
 )
-from orderlens.sources import csv_files
+from orderlens.sources import csv_files, extracts
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,3 +344,13 @@ def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def what_if_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.what_if_scenarios(_lines(spark, tables_dir))
+
+
+# --- export files -----------------------------------------------------------
+
+def load_order_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.load_order_extracts(tables.extract_lines(spark, tables_dir))
+
+
+def quarantined_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.quarantined_extract_lines(tables.extract_lines(spark, tables_dir))
