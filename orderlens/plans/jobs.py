@@ -22,6 +22,7 @@ from orderlens.operators import (
     selections,
     trends,
 )
+from orderlens.plans import pages
 from orderlens.sources import csv_files, extracts
 
 
@@ -354,3 +355,31 @@ def load_order_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.quarantined_extract_lines(tables.extract_lines(spark, tables_dir))
+
+
+# --- dashboard pages --------------------------------------------------------
+
+def executive_summary_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The executive page for the dashboard's example selection."""
+    return pages.executive_summary_page(
+        _lines(spark, tables_dir), years=EXAMPLE_YEARS, regions=EXAMPLE_REGIONS)
+
+
+def category_region_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category and regional page for the dashboard's example selection."""
+    return pages.category_region_page(
+        _lines(spark, tables_dir), years=EXAMPLE_YEARS, regions=EXAMPLE_REGIONS)
+
+
+def discount_impact_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The discount page for the dashboard's example selection."""
+    return pages.discount_impact_page(
+        _lines(spark, tables_dir), years=EXAMPLE_YEARS, regions=EXAMPLE_REGIONS)
+
+
+def aggregation_results_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.aggregation_results_page(_lines(spark, tables_dir))
+
+
+def predictive_model_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.predictive_model_page(_lines(spark, tables_dir))
