@@ -6,8 +6,10 @@ model-ready lines, beside a linear baseline on the three raw inputs.
 
 * The split hashes each line's order id, product name and quantity, so it
   does not depend on partitioning and repeated lines land on the same side.
-* Fitting uses MLlib's normal-equation solver: executors aggregate the
-  10 x 10 normal equations in one pass and the driver solves them.
+* Fitting aggregates the normal equations (sums of products of the ten
+  terms, intercept included) in one pass; the driver solves the 10 x 10
+  system, centred and scaled, with NumPy. The baseline is a block of the
+  same sums, so both models and the split sizes cost one scan.
 * Scoring is a plain column expression built from the fitted coefficients,
   so it runs inside generated code on any table of hypothetical lines.
 """
@@ -16,8 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,36 +111,75 @@ def _features_and_split(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_counts(lines: DataFrame) -> tuple[int, int]:
-    """Number of training and test rows, failing clearly when a side is empty."""
-    counts = {r["split"]: r["n"] for r in
-              with_split(lines).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
+def _normal_equation_sums(lines: DataFrame, features: list[str]) -> dict:
+    """One pass over the lines: the training side's sums of products, and both side counts.
+
+    Partial sums are combined per task before the single-row merge, so the
+    cost is one scan whatever the data size.
+    """
+    rows = _features_and_split(lines)
+    train = F.col("split") == "train"
+    terms = ["_one"] + features
+    rows = rows.withColumn("_one", F.lit(1.0))
+    aggs = [F.count_if(train).alias("n_train"), F.count_if(~train).alias("n_test")]
+    for i, a in enumerate(terms):
+        for b in terms[i:]:
+            aggs.append(F.sum(F.when(train, F.col(a) * F.col(b))).alias(f"xx_{a}_{b}"))
+        aggs.append(F.sum(F.when(train, F.col(a) * F.col("label"))).alias(f"xy_{a}"))
+    return rows.agg(*aggs).collect()[0].asDict()
+
+
+def _solve(sums: dict, features: list[str]) -> FittedModel:
+    """Least squares from the sums of products, on centred and scaled features.
+
+    Centring and scaling keep the system well conditioned although squared
+    sales are about a million times larger than squared discounts; a
+    rank-deficient system (a constant feature) gets the minimum-norm solution.
+    """
+    n = float(sums["n_train"])
+    terms = ["_one"] + features
+
+    def xx(a, b):
+        i, j = sorted((terms.index(a), terms.index(b)))
+        return float(sums[f"xx_{terms[i]}_{terms[j]}"] or 0.0)
+
+    k = len(features)
+    mean = np.array([xx("_one", f) / n for f in features])
+    y_mean = float(sums["xy__one"] or 0.0) / n
+    cov = np.array([[xx(a, b) / n for b in features] for a in features]) - np.outer(mean, mean)
+    cxy = np.array([float(sums[f"xy_{a}"] or 0.0) / n for a in features]) - mean * y_mean
+    scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    scale[scale == 0] = 1.0
+    beta_scaled, *_ = np.linalg.lstsq(cov / np.outer(scale, scale), cxy / scale, rcond=1e-12)
+    beta = beta_scaled / scale
+    intercept = y_mean - float(mean @ beta)
+    return FittedModel(float(intercept), {f: float(beta[i]) for i, f in enumerate(features[:k])})
+
+
+def fit_models(lines: DataFrame) -> tuple[FittedModel, FittedModel, int, int]:
+    """The profit model, the linear baseline and the split sizes, from one pass over the lines."""
+    sums = _normal_equation_sums(lines, FEATURES)
+    n_train, n_test = int(sums["n_train"]), int(sums["n_test"])
+    if n_train == 0:
+        raise EmptySplitError("the profit model has no training rows")
+    return _solve(sums, FEATURES), _solve(sums, LINEAR_FEATURES), n_train, n_test
+
+
+def _require_both_sides(n_train: int, n_test: int) -> None:
     if n_train == 0 or n_test == 0:
         raise EmptySplitError(
             f"the 80/20 split needs rows on both sides; got {n_train} training and {n_test} test rows"
         )
-    return n_train, n_test
-
-
-def fit_least_squares(rows: DataFrame, features: list[str], label: str = "label") -> FittedModel:
-    """Unpenalised least squares with intercept, solved from the normal equations."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
-    regression = LinearRegression(
-        featuresCol="_features", labelCol=label, solver="normal", regParam=0.0,
-        elasticNetParam=0.0, fitIntercept=True, standardization=False,
-    )
-    fitted = regression.fit(assembled)
-    coefs = fitted.coefficients.toArray().tolist()
-    return FittedModel(float(fitted.intercept), dict(zip(features, (float(c) for c in coefs))))
 
 
 def fit_profit_model(lines: DataFrame, features: list[str] = FEATURES) -> FittedModel:
-    """Fit the profit model on the training side of the split."""
-    train = _features_and_split(lines).where(F.col("split") == "train")
-    if train.isEmpty():
+    """Fit least squares with intercept on the training side of the split."""
+    if list(features) == LINEAR_FEATURES:
+        return fit_models(lines)[1]
+    sums = _normal_equation_sums(lines, list(features))
+    if int(sums["n_train"]) == 0:
         raise EmptySplitError("the profit model has no training rows")
-    return fit_least_squares(train, features)
+    return _solve(sums, list(features))
 
 
 def _terms_frame(spark: SparkSession, model: FittedModel) -> DataFrame:
@@ -152,55 +192,61 @@ def profit_model(lines: DataFrame) -> DataFrame:
     return _terms_frame(lines.sparkSession, fit_profit_model(lines))
 
 
-def accuracy(lines: DataFrame, model: FittedModel) -> DataFrame:
-    """One row: ``r2`` and ``mae`` of a model on the test side, and the test row count."""
+def accuracy(lines: DataFrame, models: dict[str, FittedModel]) -> DataFrame:
+    """One row over the test side: ``r2_<name>`` and ``mae_<name>`` of each model, and ``n_test``."""
     test = with_split(lines).where(F.col("split") == "test")
-    pred = model.predict(F.col("sales"), F.col("discount"), F.col("quantity"))
     mean = test.agg(F.avg(F.col("profit"))).scalar()
-    scored = test.select(
-        (F.col("profit") - pred).alias("_err"), (F.col("profit") - mean).alias("_dev")
-    )
-    return scored.agg(
-        (F.lit(1.0) - F.try_divide(F.sum(F.col("_err") * F.col("_err")),
-                                   F.sum(F.col("_dev") * F.col("_dev")))).alias("r2"),
-        F.avg(F.abs("_err")).alias("mae"),
+    dev = F.col("profit") - mean
+    aggs = [
         F.count(F.lit(1)).alias("n_test"),
+        F.sum(dev * dev).alias("_ss_tot"),
+    ]
+    for name, fitted in models.items():
+        err = F.col("profit") - fitted.predict(F.col("sales"), F.col("discount"), F.col("quantity"))
+        aggs += [F.sum(err * err).alias(f"_ss_{name}"), F.avg(F.abs(err)).alias(f"mae_{name}")]
+    out = test.agg(*aggs)
+    return out.select(
+        "n_test",
+        *[(F.lit(1.0) - F.try_divide(F.col(f"_ss_{name}"), F.col("_ss_tot"))).alias(f"r2_{name}")
+          for name in models],
+        *[f"mae_{name}" for name in models],
     )
 
 
 def linear_baseline(lines: DataFrame) -> DataFrame:
     """Baseline coefficients on the raw inputs, plus an ``r2_test`` row holding its test R²."""
-    split_counts(lines)
-    model = fit_profit_model(lines, LINEAR_FEATURES)
-    r2 = accuracy(lines, model).select(F.lit("r2_test").alias("term"), F.col("r2").alias("coefficient"))
-    return _terms_frame(lines.sparkSession, model).unionByName(r2)
+    _, baseline, n_train, n_test = fit_models(lines)
+    _require_both_sides(n_train, n_test)
+    r2 = accuracy(lines, {"base": baseline}).select(
+        F.lit("r2_test").alias("term"), F.col("r2_base").alias("coefficient"))
+    return _terms_frame(lines.sparkSession, baseline).unionByName(r2)
 
 
-def profit_regression(lines: DataFrame) -> DataFrame:
+def profit_regression(lines: DataFrame, fitted: tuple | None = None) -> DataFrame:
     """Test accuracy of the profit model and of the linear baseline, with split sizes."""
-    n_train, n_test = split_counts(lines)
-    model = fit_profit_model(lines)
-    baseline = fit_profit_model(lines, LINEAR_FEATURES)
-    baseline_r2 = accuracy(lines, baseline).select("r2").scalar()
-    return accuracy(lines, model).select(
-        "r2", "mae", baseline_r2.alias("r2_linear"),
+    full, baseline, n_train, n_test = fitted or fit_models(lines)
+    _require_both_sides(n_train, n_test)
+    return accuracy(lines, {"full": full, "base": baseline}).select(
+        F.col("r2_full").alias("r2"),
+        F.col("mae_full").alias("mae"),
+        F.col("r2_base").alias("r2_linear"),
         F.lit(len(FEATURES)).alias("n_features"),
         F.lit(n_train).cast("bigint").alias("n_train"),
         F.col("n_test").cast("bigint").alias("n_test"),
     )
 
 
-def model_coefficients(lines: DataFrame, n: int = 10) -> DataFrame:
+def model_coefficients(lines: DataFrame, n: int = 10, fitted: FittedModel | None = None) -> DataFrame:
     """The model's feature coefficients by descending magnitude, ties by name; at most ``n``."""
-    model = fit_profit_model(lines)
+    model = fitted or fit_profit_model(lines)
     ranked = sorted(model.coefficients.items(), key=lambda kv: (-abs(kv[1]), kv[0]))[:n]
     rows = [(i + 1, name, coef) for i, (name, coef) in enumerate(ranked)]
     return lines.sparkSession.createDataFrame(rows, "rank int, feature string, coefficient double")
 
 
-def coefficient_effects(lines: DataFrame) -> DataFrame:
+def coefficient_effects(lines: DataFrame, fitted: FittedModel | None = None) -> DataFrame:
     """Whether each feature raises or lowers predicted profit, and by how much per unit."""
-    return model_coefficients(lines).select(
+    return model_coefficients(lines, fitted=fitted).select(
         "feature",
         "coefficient",
         F.when(F.col("coefficient") > 0, F.lit("increases")).otherwise(F.lit("decreases")).alias("direction"),

@@ -219,16 +219,17 @@ def predictive_model_page(lines: DataFrame, scenario: DataFrame | None = None) -
     ``scenario`` is a one-row ``(sales, discount, quantity)`` table; by default
     the typical order line (median sales and quantity, 20% discount).
     """
-    fitted = model.fit_profit_model(lines)
+    fitted_models = model.fit_models(lines)
+    fitted = fitted_models[0]
     metrics = _section(
-        model.profit_regression(lines), "accuracy", F.lit("test"),
+        model.profit_regression(lines, fitted_models), "accuracy", F.lit("test"),
         [("r2", F.col("r2"), F.format_number("r2", 3)), _money("mae", 2),
          ("r2_linear", F.col("r2_linear"), F.format_number("r2_linear", 3)),
          _count("n_features"), _count("n_train"), _count("n_test")],
         item=F.lit(1),
     )
     coefficients = _section(
-        model.coefficient_effects(lines).withColumn(
+        model.coefficient_effects(lines, fitted).withColumn(
             "_rank", F.row_number().over(Window.orderBy(F.abs("coefficient").desc(), "feature"))),
         "coefficients", F.col("feature"),
         [("coefficient", F.col("coefficient"), F.format_number("coefficient", 5)),
