@@ -129,7 +129,9 @@ def _spread_bits(df: DataFrame, selections: DataFrame) -> DataFrame:
 
 def _distinct_per_selection(lines: DataFrame, masks: DataFrame, selections: DataFrame,
                             key: str, by: list[str], name: str) -> DataFrame:
-    keyed = lines.where(F.col(key).isNotNull()).select(*CELL, key).distinct()
+    # Each line picks up its cell's masks map-side (the masks table is small),
+    # and one aggregation ORs them per key; its partial step dedups lines.
+    keyed = lines.where(F.col(key).isNotNull()).select(*CELL, key)
     per_key = (
         _join_cells(keyed, masks)
         .groupBy("word", key, *by)

@@ -7,6 +7,8 @@ tables and compose operators, so every plan starts at a pruned Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import storage, tables
@@ -283,8 +285,17 @@ def yoy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yoy_report(_lines(spark, tables_dir))
 
 
-def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.export_report_csv(_lines(spark, tables_dir))
+def export_report_csv(spark: SparkSession, tables_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """The region-category-segment report as numbered CSV lines, also written as one file.
+
+    Without ``output_dir`` the file goes to a new folder of this run under the
+    session's shared folder.
+    """
+    lines = reports.export_report_csv(_lines(spark, tables_dir))
+    target = output_dir or storage.new_run_dir(spark, "report_csv")
+    reports.write_csv_text(lines, os.path.join(target, "region_category_segment"))
+    return lines
 
 
 def export_aggregation_results(spark: SparkSession, tables_dir: str,
@@ -349,8 +360,19 @@ def what_if_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- export files -----------------------------------------------------------
 
-def load_order_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extracts.load_order_extracts(tables.extract_lines(spark, tables_dir))
+def load_order_extracts(spark: SparkSession, tables_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Parse the export lines, write the typed order-line table and the quarantine, and
+    return the typed table as written.
+
+    Without ``output_dir`` both go to a new folder of this run under the
+    session's shared folder, as ``order_lines`` and ``quarantine``.
+    """
+    target = output_dir or storage.new_run_dir(spark, "order_extracts")
+    typed_dir = os.path.join(target, "order_lines")
+    extracts.write_parsed_extracts(
+        tables.extract_lines(spark, tables_dir), typed_dir, os.path.join(target, "quarantine"))
+    return spark.read.parquet(typed_dir)
 
 
 def quarantined_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
