@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from extract_reference import parse
+from plain_extract_reader import parse
 from orderlens.plans import jobs
 from orderlens.sources import extracts
 
