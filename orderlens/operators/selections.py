@@ -152,6 +152,7 @@ def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFram
         money_sum("profit").alias("_profit"),
         money_sum(F.when(F.col("order_id").isNotNull(), F.col("sales"))).alias("_order_sales"),
         F.count(F.lit(1)).alias("_lines"),
+        F.count("order_id").alias("_order_lines"),
     )
     return (
         _spread_bits(_join_cells(sums, masks), selections)
@@ -161,6 +162,7 @@ def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFram
             F.sum("_profit").alias("_profit"),
             F.sum("_order_sales").alias("_order_sales"),
             F.sum("_lines").alias("_lines"),
+            F.sum("_order_lines").alias("_order_lines"),
         )
     )
 
@@ -222,6 +224,25 @@ def selection_yoy_trend(lines: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
+def selection_category_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per saved selection and category: sales, profit, line count and margin.
+
+    The category table of the dashboard for every saved view at once; only
+    categories with lines in the selection appear.
+    """
+    cells = _with_cell(lines)
+    masks = cell_masks(cells, selections)
+    sums = _sums_per_selection(cells, masks, selections, ["category"])
+    return sums.where(F.col("category").isNotNull()).select(
+        "selection_id",
+        "category",
+        to_double("_sales").alias("sales"),
+        to_double("_profit").alias("profit"),
+        F.col("_order_lines").cast("bigint").alias("line_count"),
+        percent("_profit", "_sales").alias("profit_margin_pct"),
+    )
+
+
 def selection_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Lines kept by each saved selection, beside the order date span of all lines."""
     cells = _with_cell(lines)
@@ -290,3 +311,11 @@ SELECT s.selection_id, coalesce(n, 0) AS selected_lines,
 FROM selections s LEFT JOIN (SELECT selection_id, count(*) AS n FROM ({SQL_SELECTED_LINES}) GROUP BY 1) k
 USING (selection_id)
 """
+
+SELECTION_CATEGORY_SUMMARY_SQL = f"""
+SELECT selection_id, category, CAST(s AS DOUBLE) AS sales, CAST(p AS DOUBLE) AS profit, line_count,
+       100.0 * CAST(p AS DOUBLE) / nullif(CAST(s AS DOUBLE), 0) AS profit_margin_pct
+FROM (SELECT selection_id, category, coalesce(sum(CAST(sales AS DECIMAL(18,4))), 0) AS s,
+             coalesce(sum(CAST(profit AS DECIMAL(18,4))), 0) AS p, count(order_id) AS line_count
+      FROM ({SQL_SELECTED_LINES}) WHERE category IS NOT NULL GROUP BY 1, 2)
+"""

@@ -266,6 +266,11 @@ def selection_yoy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))
 
 
+def selection_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_category_summary(
+        _lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
 def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.selection_summary(
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))

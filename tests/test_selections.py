@@ -11,6 +11,7 @@ CASES = [
     (jobs.selection_kpis, selections.SELECTION_KPIS_SQL),
     (jobs.selection_yoy_trend, selections.SELECTION_YOY_TREND_SQL),
     (jobs.selection_summary, selections.SELECTION_SUMMARY_SQL),
+    (jobs.selection_category_summary, selections.SELECTION_CATEGORY_SUMMARY_SQL),
 ]
 
 
