@@ -67,6 +67,13 @@ class BatchStore:
             return self.spark.createDataFrame([], schema)
         return self.read(name, schema, only=max(batches))
 
+    def latest_before(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """Rows of the newest committed batch before ``batch_id``: the state a batch starts from."""
+        earlier = [b for b in self.committed(name) if b < batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], schema)
+        return self.read(name, schema, only=max(earlier))
+
     def last_batch(self, name: str) -> int | None:
         batches = self.committed(name)
         return max(batches) if batches else None

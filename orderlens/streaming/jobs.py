@@ -78,9 +78,18 @@ def _run_available(writer, state_dir: str, query: str) -> None:
 # --- export files -----------------------------------------------------------
 
 def _parse_batch(store: BatchStore, batch: DataFrame, batch_id: int, headers_name: str):
-    earlier = store.read(headers_name, EXTRACT_LINE_SCHEMA, before=batch_id)
+    """Parse one micro-batch; returns typed lines, bad lines and the header snapshot to keep.
+
+    Headers are kept as a cumulative snapshot (earlier headers plus this
+    batch's), so each batch reads one small state file however long the
+    stream has run.
+    """
+    earlier = store.latest_before(headers_name, EXTRACT_LINE_SCHEMA, batch_id)
     typed, bad = parse_extract_lines(batch, earlier)
-    headers = batch.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
+    headers = (
+        batch.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
+        .unionByName(earlier).distinct()
+    )
     return typed, bad, headers
 
 
@@ -124,9 +133,9 @@ def update_watermarked_monthly_sales(spark: SparkSession, source_dir: str, state
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         typed, _, headers = _parse_batch(store, batch, batch_id, "late_headers")
-        dated = typed.where(F.col("order_date").isNotNull())
-        seen_before = store.read("max_date", MAX_DATE_SCHEMA, before=batch_id).agg(
-            F.max("max_date")).scalar()
+        dated = typed.where(F.col("order_date").isNotNull()).persist()
+        seen = store.latest_before("max_date", MAX_DATE_SCHEMA, batch_id)
+        seen_before = seen.agg(F.max("max_date")).scalar()
         earlier_files = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
         # One row per file of this micro-batch: bounded by files_per_batch.
         per_file = dated.groupBy("file_id").agg(F.max("order_date").alias("_file_max")).select(
@@ -144,8 +153,11 @@ def update_watermarked_monthly_sales(spark: SparkSession, source_dir: str, state
             F.count_if(F.col("_late")).alias("late_lines"),
         )
         store.write("late_monthly", partial, batch_id)
-        store.write("max_date", dated.agg(F.max("order_date").alias("max_date")), batch_id)
+        # The latest order date of all files so far: this batch's and the earlier state.
+        store.write("max_date", dated.select(F.col("order_date").alias("max_date"))
+                    .unionByName(seen).agg(F.max("max_date").alias("max_date")), batch_id)
         store.write("late_headers", headers, batch_id)
+        dated.unpersist()
         batch.unpersist()
 
     stream = _file_stream(spark, source_dir, EXTRACT_LINE_SCHEMA, files_per_batch)
