@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from helpers import assert_same_rows, tables_dir
 from orderlens.operators import breakdowns, prepare
 from orderlens.plans import jobs
 

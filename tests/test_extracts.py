@@ -3,7 +3,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from plain_extract_reader import parse
 from orderlens.plans import jobs
 from orderlens.sources import extracts

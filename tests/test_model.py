@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck_rows, tables_dir
+from helpers import assert_same_rows, duck_rows, tables_dir
 from orderlens.operators import model
 from orderlens.plans import jobs
 

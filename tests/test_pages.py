@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from orderlens.plans import jobs, pages
 
 

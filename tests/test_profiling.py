@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, tables_dir
+from helpers import assert_same_rows, duck_rows, tables_dir
 from orderlens.operators import profiling
 from orderlens.plans import jobs
 
