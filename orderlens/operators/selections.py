@@ -243,6 +243,34 @@ def selection_category_summary(lines: DataFrame, selections: DataFrame) -> DataF
     )
 
 
+def selection_region_analysis(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per saved selection and region: sales, profit, exact distinct orders and customers, margin.
+
+    The regional table of the dashboard for every saved view at once; only
+    regions with lines in the selection appear.
+    """
+    cells = _with_cell(lines)
+    masks = cell_masks(cells, selections)
+    sums = _sums_per_selection(cells, masks, selections, ["region"])
+    orders = _distinct_per_selection(cells, masks, selections, "order_id", ["region"], "orders")
+    buyers = _distinct_per_selection(cells, masks, selections, "customer_name", ["region"], "customers")
+    keys = ["selection_id", "region"]
+    return (
+        sums.where(F.col("region").isNotNull())
+        .join(orders, keys, "left")
+        .join(buyers, keys, "left")
+        .select(
+            "selection_id",
+            "region",
+            to_double("_sales").alias("sales"),
+            to_double("_profit").alias("profit"),
+            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+            percent("_profit", "_sales").alias("profit_margin_pct"),
+        )
+    )
+
+
 def selection_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Lines kept by each saved selection, beside the order date span of all lines."""
     cells = _with_cell(lines)
@@ -319,3 +347,12 @@ FROM (SELECT selection_id, category, coalesce(sum(CAST(sales AS DECIMAL(18,4))),
              coalesce(sum(CAST(profit AS DECIMAL(18,4))), 0) AS p, count(order_id) AS line_count
       FROM ({SQL_SELECTED_LINES}) WHERE category IS NOT NULL GROUP BY 1, 2)
 """
+
+SELECTION_REGION_ANALYSIS_SQL = f"""
+SELECT selection_id, region, CAST(s AS DOUBLE) AS sales, CAST(p AS DOUBLE) AS profit, orders, customers,
+       100.0 * CAST(p AS DOUBLE) / nullif(CAST(s AS DOUBLE), 0) AS profit_margin_pct
+FROM (SELECT selection_id, region, coalesce(sum(CAST(sales AS DECIMAL(18,4))), 0) AS s,
+             coalesce(sum(CAST(profit AS DECIMAL(18,4))), 0) AS p,
+             count(DISTINCT order_id) AS orders, count(DISTINCT customer_name) AS customers
+      FROM ({SQL_SELECTED_LINES}) WHERE region IS NOT NULL GROUP BY 1, 2)
+"""

@@ -271,6 +271,11 @@ def selection_category_summary(spark: SparkSession, tables_dir: str) -> DataFram
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))
 
 
+def selection_region_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_region_analysis(
+        _lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
 def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.selection_summary(
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))

@@ -12,6 +12,7 @@ CASES = [
     (jobs.selection_yoy_trend, selections.SELECTION_YOY_TREND_SQL),
     (jobs.selection_summary, selections.SELECTION_SUMMARY_SQL),
     (jobs.selection_category_summary, selections.SELECTION_CATEGORY_SUMMARY_SQL),
+    (jobs.selection_region_analysis, selections.SELECTION_REGION_ANALYSIS_SQL),
 ]
 
 
