@@ -1,8 +1,10 @@
 """Ready-to-run analyses: each takes a session and the folder holding the input
-tables and returns a lazy DataFrame.
+tables and returns a DataFrame.
 
-These are the entry points a scheduler or notebook calls; they only read the
+These are the entry points a scheduler or notebook calls. They read the
 tables and compose operators, so every plan starts at a pruned Parquet scan.
+Most return lazy DataFrames; jobs that fit the profit model or write files
+(exports, parsed extracts) do that work when called and return the result.
 """
 
 from __future__ import annotations
