@@ -255,15 +255,28 @@ def _check_row(check, subject, value):
 
 
 def quality_report(lines: DataFrame) -> DataFrame:
-    """Shape, missing values, duplicates, order date span and numeric summary as ``(check, subject, value)``."""
+    """Shape, missing values, duplicates, order date span and numeric summary as ``(check, subject, value)``.
+
+    Three passes: one aggregation for shape, nulls, date span and moments;
+    one grouping for duplicates; one for the distinct values behind the
+    quartiles.
+    """
     enriched = enrich_order_lines(lines)
+    measures = {m: F.col(m).cast("double") for m in SUMMARY_MEASURES}
+    moments = []
+    for m, c in measures.items():
+        moments += [F.count(c).alias(f"{m}__count"), F.avg(c).alias(f"{m}__mean"),
+                    F.stddev_samp(c).alias(f"{m}__std"), F.min(c).alias(f"{m}__min"),
+                    F.max(c).alias(f"{m}__max")]
     single = enriched.agg(
         F.count(F.lit(1)).alias("rows"),
         F.unix_date(F.min("order_date")).alias("date_min"),
         F.unix_date(F.max("order_date")).alias("date_max"),
         *[F.count_if(F.col(c).isNull()).alias(f"missing__{c}") for c in ENRICHED_COLUMNS],
+        *moments,
     )
-    table_rows = single.select(
+    stats = ["count", "mean", "std", "min", "max"]
+    one_pass = single.select(
         F.explode(
             F.array(
                 _check_row("rows", "table", F.col("rows")),
@@ -271,21 +284,26 @@ def quality_report(lines: DataFrame) -> DataFrame:
                 _check_row("date_min", "order_date", F.col("date_min")),
                 _check_row("date_max", "order_date", F.col("date_max")),
                 *[_check_row("missing", c, F.col(f"missing__{c}")) for c in ENRICHED_COLUMNS],
+                *[_check_row(stat, m, F.col(f"{m}__{stat}")) for m in SUMMARY_MEASURES for stat in stats],
             )
         ).alias("_r")
     ).select("_r.*").where((F.col("check") != "missing") | (F.col("value") > 0))
     duplicates = _duplicate_count(enriched, ENRICHED_COLUMNS).select(
         F.explode(F.array(_check_row("duplicates", "table", F.col("duplicate_rows")))).alias("_r")
     ).select("_r.*")
-    stats = ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    names = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    summary = numeric_summary(lines).select(
-        F.explode(
-            F.array(*[_check_row(name, F.col("measure"), F.col(stat))
-                      for stat, name in zip(stats, names)])
-        ).alias("_r")
-    ).select("_r.*")
-    return _union_all([table_rows, duplicates, summary])
+    # One row per measure and quartile, present even when a measure has no values.
+    names = ["p25", "p50", "p75"]
+    slots = single.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.lit(m).alias("subject"), F.lit(q).alias("prob"))
+        for m in SUMMARY_MEASURES for q, name in zip(QUARTILES, names)
+    ])).alias("_s")).select("_s.*")
+    quartiles = exact_quantiles(
+        measure_values(lines, SUMMARY_MEASURES), "measure", "value", QUARTILES
+    ).withColumnRenamed("measure", "subject")
+    quartile_rows = slots.join(quartiles, ["subject", "prob"], "left").select(
+        "check", "subject", F.col("quantile").cast("double").alias("value")
+    )
+    return _union_all([one_pass, duplicates, quartile_rows])
 
 
 # ---------------------------------------------------------------------------
