@@ -9,8 +9,9 @@ the lines by the number of selections. Instead each selection gets one bit of
 a 63-bit word, and each distinct (year, category, region) cell gets the mask of
 the selections that keep it; the cells are few, so this is small. Sums are
 taken per cell and spread to the selections by their bits. Distinct orders and
-customers are exact: each order (or customer) ORs the masks of its cells, the
-orders are counted per distinct mask, and the counts are spread to the bits.
+customers are exact: each order (or customer) ORs the masks of its lines'
+cells, keys are counted per distinct mask, and the counts are spread to the
+bits; orders and customers share one scan and one shuffle.
 No row is ever copied once per selection.
 """
 
@@ -128,20 +129,33 @@ def _spread_bits(df: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def _distinct_per_selection(lines: DataFrame, masks: DataFrame, selections: DataFrame,
-                            key: str, by: list[str], name: str) -> DataFrame:
-    # Each line picks up its cell's masks map-side (the masks table is small),
-    # and one aggregation ORs them per key; its partial step dedups lines.
-    keyed = lines.where(F.col(key).isNotNull()).select(*CELL, key)
+                            keys: dict[str, str], by: list[str]) -> DataFrame:
+    """Exact distinct counts of several key columns per selection, in one scan and one shuffle.
+
+    ``keys`` maps an output name to a key column. Each line picks up its
+    cell's masks map-side (the masks table is small); one aggregation ORs
+    them per (kind, key), its partial step dropping repeated lines, and keys
+    are then counted per distinct mask and spread to the selections.
+    """
+    kinds = F.array(*[
+        F.struct(F.lit(name).alias("kind"), F.col(column).cast("string").alias("key"))
+        for name, column in keys.items()
+    ])
+    keyed = (
+        lines.select(*CELL, F.explode(kinds).alias("_k"))
+        .select(*CELL, "_k.kind", "_k.key")
+        .where(F.col("key").isNotNull())
+    )
     per_key = (
         _join_cells(keyed, masks)
-        .groupBy("word", key, *by)
+        .groupBy("word", "kind", "key", *by)
         .agg(F.bit_or("mask").alias("mask"))
     )
-    per_mask = per_key.groupBy("word", "mask", *by).agg(F.count(F.lit(1)).alias("_n"))
+    per_mask = per_key.groupBy("word", "kind", "mask", *by).agg(F.count(F.lit(1)).alias("_n"))
     return (
         _spread_bits(per_mask, selections)
         .groupBy("selection_id", *by)
-        .agg(F.sum("_n").alias(name))
+        .agg(*[F.sum(F.when(F.col("kind") == name, F.col("_n"))).alias(name) for name in keys])
     )
 
 
@@ -172,14 +186,14 @@ def selection_kpis(lines: DataFrame, selections: DataFrame) -> DataFrame:
     cells = _with_cell(lines)
     masks = cell_masks(cells, selections)
     sums = _sums_per_selection(cells, masks, selections, [])
-    orders = _distinct_per_selection(cells, masks, selections, "order_id", [], "total_orders")
-    customers = _distinct_per_selection(cells, masks, selections, "customer_name", [], "total_customers")
+    distinct = _distinct_per_selection(
+        cells, masks, selections,
+        {"total_orders": "order_id", "total_customers": "customer_name"}, [])
     zero = F.lit(0).cast("decimal(28,4)")
     out = (
         selections.select("selection_id")
         .join(sums, "selection_id", "left")
-        .join(orders, "selection_id", "left")
-        .join(customers, "selection_id", "left")
+        .join(distinct, "selection_id", "left")
         .select(
             "selection_id",
             F.coalesce("_sales", zero).alias("_sales"),
@@ -205,7 +219,7 @@ def selection_yoy_trend(lines: DataFrame, selections: DataFrame) -> DataFrame:
     cells = _with_cell(lines)
     masks = cell_masks(cells, selections)
     sums = _sums_per_selection(cells, masks, selections, ["year"])
-    orders = _distinct_per_selection(cells, masks, selections, "order_id", ["year"], "orders")
+    orders = _distinct_per_selection(cells, masks, selections, {"orders": "order_id"}, ["year"])
     yearly = (
         sums.where(F.col("year").isNotNull())
         .join(orders, ["selection_id", "year"], "left")
@@ -252,13 +266,12 @@ def selection_region_analysis(lines: DataFrame, selections: DataFrame) -> DataFr
     cells = _with_cell(lines)
     masks = cell_masks(cells, selections)
     sums = _sums_per_selection(cells, masks, selections, ["region"])
-    orders = _distinct_per_selection(cells, masks, selections, "order_id", ["region"], "orders")
-    buyers = _distinct_per_selection(cells, masks, selections, "customer_name", ["region"], "customers")
+    distinct = _distinct_per_selection(
+        cells, masks, selections, {"orders": "order_id", "customers": "customer_name"}, ["region"])
     keys = ["selection_id", "region"]
     return (
         sums.where(F.col("region").isNotNull())
-        .join(orders, keys, "left")
-        .join(buyers, keys, "left")
+        .join(distinct, keys, "left")
         .select(
             "selection_id",
             "region",
