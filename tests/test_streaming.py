@@ -3,9 +3,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from orderlens.operators import breakdowns, trends
 from orderlens.sources import extracts
 from orderlens.streaming import jobs as streaming
