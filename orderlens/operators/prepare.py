@@ -38,6 +38,7 @@ def clean_measures(lines: DataFrame) -> DataFrame:
 
 
 def order_year(order_date_text: str | Column = "order_date") -> Column:
+    """Year of a text order date; null when the text is not a valid date."""
     return F.year(parse_date(order_date_text))
 
 
@@ -91,6 +92,7 @@ def discount_bucket(discount: str | Column = "discount") -> Column:
 
 
 def discount_buckets(lines: DataFrame) -> DataFrame:
+    """Per line: the discount rounded to the nearest tenth (halves to even), for the discount-profit curve."""
     return clean_measures(lines).select(
         "row_id", "discount", discount_bucket().alias("discount_bucket")
     )

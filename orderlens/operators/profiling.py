@@ -77,6 +77,7 @@ def duplicate_rows(lines: DataFrame) -> DataFrame:
 
 
 def date_range(lines: DataFrame) -> DataFrame:
+    """First and last valid order date of the lines; both null when none parses."""
     od = parse_date("order_date")
     return lines.agg(F.min(od).alias("date_min"), F.max(od).alias("date_max"))
 
