@@ -42,12 +42,32 @@ def order_year(order_date_text: str | Column = "order_date") -> Column:
     return F.year(parse_date(order_date_text))
 
 
-def enrich_order_lines(lines: DataFrame) -> DataFrame:
+class InvalidDateError(ValueError):
+    """Raised by strict enrichment when date text does not parse."""
+
+
+def unparsed_dates(lines: DataFrame) -> DataFrame:
+    """One row: how many non-null order and ship date texts are not valid dates."""
+    return lines.agg(
+        F.count_if(F.col("order_date").isNotNull() & parse_date("order_date").isNull()).alias("order_date"),
+        F.count_if(F.col("ship_date").isNotNull() & parse_date("ship_date").isNull()).alias("ship_date"),
+    )
+
+
+def enrich_order_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed dates plus calendar, margin and shipping-time columns, one row per input row.
 
     ``profit_margin`` is the zero-filled line margin; ``days_to_ship`` keeps
-    negative values (lines shipped before they were ordered).
+    negative values (lines shipped before they were ordered). Date text that
+    does not parse becomes null; with ``strict`` the call instead fails when
+    any does, after one counting pass.
     """
+    if strict:
+        bad = unparsed_dates(lines).collect()[0]
+        if bad["order_date"] or bad["ship_date"]:
+            raise InvalidDateError(
+                f"{bad['order_date']} order dates and {bad['ship_date']} ship dates do not parse"
+            )
     od = parse_date("order_date")
     sd = parse_date("ship_date")
     typed = clean_measures(lines).withColumns({"order_date": od, "ship_date": sd})

@@ -186,3 +186,11 @@ def test_constant_discount(ten):
     assert corr["sales"]["sales"] == 1.0
     bins = profiling.histograms(flat).where("measure = 'discount' AND line_count > 0").collect()
     assert len(bins) == 1 and bins[0].line_count == 10
+
+
+def test_strict_enrichment_rejects_bad_dates(spark, ten):
+    assert prepare.enrich_order_lines(ten, strict=True).count() == 10
+    bad = ten.withColumn("order_date", F.when(F.col("row_id") == 3, F.lit("2/30/2016")).otherwise(F.col("order_date")))
+    with pytest.raises(prepare.InvalidDateError):
+        prepare.enrich_order_lines(bad, strict=True)
+    assert prepare.enrich_order_lines(bad).where("order_date IS NULL").count() == 1
