@@ -3,7 +3,9 @@
 Each ``update_*`` function starts a streaming query on a folder of Parquet
 files, processes every file available now (at most ``files_per_batch`` per
 micro-batch, oldest first) and stops; calling it again later resumes from
-its checkpoint, so a stop at any point neither loses nor repeats input.
+its checkpoint, so a stop at any point neither loses nor repeats input. With
+``every`` (a processing-time interval such as ``"1 minute"``) the query keeps
+running instead and is returned, for the caller to stop.
 Each ``current_*`` function reads the result kept so far in the state
 folder. State lives under ``state_dir``: Spark checkpoints (offsets, commits
 and state-store data) and the per-batch outputs of ``BatchStore``.
@@ -22,6 +24,7 @@ Exactness:
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,15 +67,18 @@ def _file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_ba
     )
 
 
-def _run_available(writer, state_dir: str, query: str) -> None:
-    q = (
-        writer.option("checkpointLocation", _checkpoint(state_dir, query))
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run_available(writer, state_dir: str, query: str, every: str | None = None):
+    """Process what has arrived and stop, or with ``every`` (such as ``"1 minute"``) keep
+    running on that processing-time trigger and return the running query."""
+    name = f"{query}-{zlib.crc32(state_dir.encode()):08x}"
+    writer = writer.option("checkpointLocation", _checkpoint(state_dir, query)).queryName(name)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query {query} failed: {q.exception()}")
+    return None
 
 
 # --- export files -----------------------------------------------------------
@@ -94,7 +100,7 @@ def _parse_batch(store: BatchStore, batch: DataFrame, batch_id: int, headers_nam
 
 
 def update_extract_ingest(spark: SparkSession, source_dir: str, state_dir: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int = 1, every: str | None = None):
     """Parse newly arrived export files into typed order lines and a quarantine."""
     store = BatchStore(spark, state_dir)
 
@@ -107,7 +113,7 @@ def update_extract_ingest(spark: SparkSession, source_dir: str, state_dir: str,
         batch.unpersist()
 
     stream = _file_stream(spark, source_dir, EXTRACT_LINE_SCHEMA, files_per_batch)
-    _run_available(stream.writeStream.foreachBatch(process), state_dir, "extract_ingest")
+    return _run_available(stream.writeStream.foreachBatch(process), state_dir, "extract_ingest", every)
 
 
 def current_ingested_lines(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ def current_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def update_watermarked_monthly_sales(spark: SparkSession, source_dir: str, state_dir: str,
                                      lateness_days: int = LATENESS_DAYS,
-                                     files_per_batch: int = 1) -> None:
+                                     files_per_batch: int = 1, every: str | None = None):
     """Monthly sales of arriving export files, reporting lines that arrive too late.
 
     A file's watermark is the latest order date of all earlier files minus
@@ -161,7 +167,8 @@ def update_watermarked_monthly_sales(spark: SparkSession, source_dir: str, state
         batch.unpersist()
 
     stream = _file_stream(spark, source_dir, EXTRACT_LINE_SCHEMA, files_per_batch)
-    _run_available(stream.writeStream.foreachBatch(process), state_dir, "watermarked_monthly_sales")
+    return _run_available(stream.writeStream.foreachBatch(process), state_dir,
+                          "watermarked_monthly_sales", every)
 
 
 def current_watermarked_monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -176,7 +183,7 @@ def current_watermarked_monthly_sales(spark: SparkSession, state_dir: str) -> Da
 # --- order-line files -----------------------------------------------------
 
 def update_monthly_running_total(spark: SparkSession, source_dir: str, state_dir: str,
-                                 files_per_batch: int = 1) -> None:
+                                 files_per_batch: int = 1, every: str | None = None):
     """Keep exact monthly sums current as order-line files arrive; late lines update old months."""
     store = BatchStore(spark, state_dir)
     stream = _file_stream(spark, source_dir, ORDER_LINE_SCHEMA, files_per_batch)
@@ -184,7 +191,7 @@ def update_monthly_running_total(spark: SparkSession, source_dir: str, state_dir
     writer = monthly.writeStream.outputMode("complete").foreachBatch(
         lambda snapshot, batch_id: store.write("monthly_sums", snapshot, batch_id)
     )
-    _run_available(writer, state_dir, "monthly_running_total")
+    return _run_available(writer, state_dir, "monthly_running_total", every)
 
 
 def current_monthly_running_total(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -193,7 +200,7 @@ def current_monthly_running_total(spark: SparkSession, state_dir: str) -> DataFr
 
 
 def update_kpi_metrics(spark: SparkSession, source_dir: str, state_dir: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int = 1, every: str | None = None):
     """Keep headline KPIs current as order-line files arrive, with exact distinct counts.
 
     Two queries share the source: a global streaming aggregation for the sums
@@ -209,10 +216,10 @@ def update_kpi_metrics(spark: SparkSession, source_dir: str, state_dir: str,
         money_sum("profit").alias("_profit"),
         money_sum(F.when(F.col("order_id").isNotNull(), F.col("sales"))).alias("_order_sales"),
     )
-    _run_available(
+    sums_query = _run_available(
         sums.writeStream.outputMode("complete").foreachBatch(
             lambda snapshot, batch_id: store.write("kpi_sums", snapshot, batch_id)),
-        state_dir, "kpi_sums",
+        state_dir, "kpi_sums", every,
     )
     keys = (
         stream.select(F.lit("order").alias("kind"), F.col("order_id").alias("key"))
@@ -225,7 +232,9 @@ def update_kpi_metrics(spark: SparkSession, source_dir: str, state_dir: str,
         store.write("kpi_new_keys",
                     new_keys.groupBy("kind").agg(F.count(F.lit(1)).alias("new_keys")), batch_id)
 
-    _run_available(keys.writeStream.outputMode("append").foreachBatch(count_new), state_dir, "kpi_keys")
+    keys_query = _run_available(
+        keys.writeStream.outputMode("append").foreachBatch(count_new), state_dir, "kpi_keys", every)
+    return None if every is None else (sums_query, keys_query)
 
 
 def current_kpi_metrics(spark: SparkSession, state_dir: str) -> DataFrame:

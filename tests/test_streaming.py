@@ -102,3 +102,19 @@ def test_extract_streams_match_batch_parse(spark):
         "2015-05": (1.0, 1, 0),
         "2015-02": (0.0, 0, 1),
     }
+
+
+def test_kept_running_query_processes_arrivals(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    _land(spark, FILES[0], ORDER_LINE_SCHEMA, landing, "lines-0", 3_000_000)
+    query = streaming.update_monthly_running_total(spark, landing, state, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, FILES[1], ORDER_LINE_SCHEMA, landing, "lines-1", 3_000_001)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    everything = spark.createDataFrame(FILES[0] + FILES[1], ORDER_LINE_SCHEMA)
+    expected = sorted(tuple(r) for r in trends.monthly_running_total(everything).collect())
+    assert sorted(tuple(r) for r in streaming.current_monthly_running_total(spark, state).collect()) == expected
