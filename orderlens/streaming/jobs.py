@@ -261,3 +261,11 @@ def current_kpi_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
         "total_customers",
         ratio("_order_sales", "total_orders").alias("avg_order_value"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): after all files, the streamed results equal the batch ones.
+
+STREAM_MONTHLY_RUNNING_TOTAL_SQL = trends.MONTHLY_RUNNING_TOTAL_SQL
+
+STREAM_KPI_METRICS_SQL = breakdowns.KPI_METRICS_SQL
