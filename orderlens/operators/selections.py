@@ -20,8 +20,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import money_sum, parse_date, percent, ratio, to_double
-from orderlens.operators.prepare import SQL_CLEAN_LINES, SQL_PARSE_DATE, clean_measures
+from orderlens.functions.columns import (
+    line_margin_filled,
+    money_sum,
+    parse_date,
+    percent,
+    ratio,
+    to_double,
+)
+from orderlens.operators.prepare import (
+    SQL_CLEAN_LINES,
+    SQL_PARSE_DATE,
+    clean_measures,
+    discount_band_columns,
+)
 from orderlens.operators.trends import growth_pct
 
 WORD_BITS = 63
@@ -160,23 +172,33 @@ def _distinct_per_selection(lines: DataFrame, masks: DataFrame, selections: Data
 
 
 def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFrame,
-                        by: list[str]) -> DataFrame:
-    sums = cells.groupBy(*CELL).agg(
+                        by: list[str], extra: list[str] | None = None) -> DataFrame:
+    """Money sums and line counts per selection (and ``by``), summed per cell first.
+
+    ``extra`` are further per-line grouping columns that are not part of the
+    cell (such as a discount band); they are kept through to the result.
+    """
+    extra = extra or []
+    sums = cells.groupBy(*CELL, *extra).agg(
         money_sum("sales").alias("_sales"),
         money_sum("profit").alias("_profit"),
         money_sum(F.when(F.col("order_id").isNotNull(), F.col("sales"))).alias("_order_sales"),
         F.count(F.lit(1)).alias("_lines"),
         F.count("order_id").alias("_order_lines"),
+        F.count("sales").alias("_sales_lines"),
+        F.sum(line_margin_filled()).alias("_margin_sum"),
     )
     return (
         _spread_bits(_join_cells(sums, masks), selections)
-        .groupBy("selection_id", *by)
+        .groupBy("selection_id", *by, *extra)
         .agg(
             F.sum("_sales").alias("_sales"),
             F.sum("_profit").alias("_profit"),
             F.sum("_order_sales").alias("_order_sales"),
             F.sum("_lines").alias("_lines"),
             F.sum("_order_lines").alias("_order_lines"),
+            F.sum("_sales_lines").alias("_sales_lines"),
+            F.sum("_margin_sum").alias("_margin_sum"),
         )
     )
 
@@ -284,6 +306,26 @@ def selection_region_analysis(lines: DataFrame, selections: DataFrame) -> DataFr
     )
 
 
+def selection_discount_band_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per saved selection and discount band: mean zero-filled line margin, total profit and
+    lines with sales; the discount table of the dashboard for every saved view at once."""
+    label, order = discount_band_columns()
+    cells = _with_cell(lines).withColumns({"discount_band": label, "band_order": order})
+    masks = cell_masks(cells, selections)
+    sums = _sums_per_selection(
+        cells.where(F.col("band_order").isNotNull()), masks, selections, [],
+        extra=["discount_band", "band_order"],
+    )
+    return sums.select(
+        "selection_id",
+        "discount_band",
+        "band_order",
+        F.try_divide(F.col("_margin_sum"), F.col("_lines").cast("double")).alias("avg_margin"),
+        to_double("_profit").alias("total_profit"),
+        F.col("_sales_lines").cast("bigint").alias("line_count"),
+    )
+
+
 def selection_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Lines kept by each saved selection, beside the order date span of all lines."""
     cells = _with_cell(lines)
@@ -369,3 +411,22 @@ FROM (SELECT selection_id, region, coalesce(sum(CAST(sales AS DECIMAL(18,4))), 0
              count(DISTINCT order_id) AS orders, count(DISTINCT customer_name) AS customers
       FROM ({SQL_SELECTED_LINES}) WHERE region IS NOT NULL GROUP BY 1, 2)
 """
+
+SELECTION_DISCOUNT_BAND_SUMMARY_SQL = f"""
+SELECT selection_id, discount_band, band_order,
+       avg(coalesce(100.0 * profit / nullif(sales, 0), 0.0)) AS avg_margin,
+       CAST(coalesce(sum(CAST(profit AS DECIMAL(18,4))), 0) AS DOUBLE) AS total_profit,
+       count(sales) AS line_count
+FROM (SELECT *,
+        CASE WHEN discount > -0.001 AND discount <= 0.099 THEN '0–10%'
+             WHEN discount > 0.099 AND discount <= 0.199 THEN '10–20%'
+             WHEN discount > 0.199 AND discount <= 0.299 THEN '20–30%'
+             WHEN discount > 0.299 AND discount <= 1.0 THEN '30%+' END AS discount_band,
+        CASE WHEN discount > -0.001 AND discount <= 0.099 THEN 1
+             WHEN discount > 0.099 AND discount <= 0.199 THEN 2
+             WHEN discount > 0.199 AND discount <= 0.299 THEN 3
+             WHEN discount > 0.299 AND discount <= 1.0 THEN 4 END AS band_order
+      FROM ({SQL_SELECTED_LINES}))
+WHERE band_order IS NOT NULL
+GROUP BY selection_id, discount_band, band_order
+"""

@@ -278,6 +278,11 @@ def selection_region_analysis(spark: SparkSession, tables_dir: str) -> DataFrame
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))
 
 
+def selection_discount_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.selection_discount_band_summary(
+        _lines(spark, tables_dir), tables.selections(spark, tables_dir))
+
+
 def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.selection_summary(
         _lines(spark, tables_dir), tables.selections(spark, tables_dir))

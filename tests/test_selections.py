@@ -13,6 +13,7 @@ CASES = [
     (jobs.selection_summary, selections.SELECTION_SUMMARY_SQL),
     (jobs.selection_category_summary, selections.SELECTION_CATEGORY_SUMMARY_SQL),
     (jobs.selection_region_analysis, selections.SELECTION_REGION_ANALYSIS_SQL),
+    (jobs.selection_discount_band_summary, selections.SELECTION_DISCOUNT_BAND_SUMMARY_SQL),
 ]
 
 
