@@ -135,8 +135,8 @@ def content_lines(lines: Lines, model: Crf) -> np.ndarray:
     return content
 
 
-def fit(lines: Lines, content: np.ndarray, same: float = SAME_MARK, steps: int = 150, rate: float = 0.5,
-        penalty: float = 1e-3) -> Crf:
+def fit(lines: Lines, content: np.ndarray, same: float = SAME_MARK, steps: int = 400, rate: float = 0.5,
+        penalty: float = 1e-4) -> Crf:
     """Maximum-likelihood weights by gradient ascent, with marginals from the forward-backward recursion.
 
     The weight of equal neighbours is given: labels of whole documents never change within

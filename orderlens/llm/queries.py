@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlens.llm import language_id, line_quality, secret_scan, simhash, source_mix, token_counts
+from orderlens.llm import language_id, line_quality, secret_scan, simhash, source_mix, token_counts, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind, *_ in secret_scan.PATTERNS],
                         F.sha2(secret_scan.spans_text("known"), 256).alias("base_sha256"),
                         secret_scan.spans_text("found").alias("spans"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_dedup.near_duplicates(table(spark, folder, "embeddings"))
