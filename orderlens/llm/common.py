@@ -73,8 +73,8 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split a whole array of texts at white space, without a Python object per word."""
+def word_array(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """All words of an array of texts, and the number of the first word of each text."""
     data, offsets = text_bytes(texts)
     if lower:
         data = lower_ascii(data)
@@ -87,7 +87,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.append(position[first], solid.sum()).astype(np.int64)
     words = pa.Array.from_buffers(
         pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data[solid])])
+    return words, np.concatenate([[0], np.cumsum(first)])[offsets]
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Split a whole array of texts at white space, without a Python object per word."""
+    words, bounds = word_array(texts, lower)
     encoded = words.dictionary_encode()
-    before = np.concatenate([[0], np.cumsum(first)])
-    codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    return Words(codes, before[offsets], encoded.dictionary)
+    return Words(encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64), bounds, encoded.dictionary)

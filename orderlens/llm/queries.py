@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlens.llm import language_id, line_quality, secret_scan, simhash, source_mix, token_counts, vector_dedup
+from orderlens.llm import language_id, language_model, line_quality, personal_data, secret_scan, simhash, source_mix, token_counts, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_dedup.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, a digest of their places, and all places."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.train(docs))
+    return found.select("doc_id", *[f"n_{kind}" for kind in personal_data.KINDS],
+                        F.sha2("known", 256).alias("base_sha256"), "spans")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents is held out from learning."""
+    return language_model.score(table(spark, folder, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out")))
