@@ -135,3 +135,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInArrow(
         compute, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def accepted(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose text is in no known language. All columns are returned."""
+    rejected = identify(docs, model).where("rejected").select(F.col("doc_id").alias("_rejected_id")).distinct()
+    return docs.join(rejected, F.col("doc_id").cast("long").eqNullSafe(F.col("_rejected_id")), "left_anti")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlens.llm import language_id, language_model, line_quality, personal_data, secret_scan, simhash, source_mix, token_counts, vector_dedup
+from orderlens.llm import language_id, language_model, line_quality, personal_data, pieces, secret_scan, simhash, source_mix, token_counts, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document; a fifth of the documents is held out from learning."""
     return language_model.score(table(spark, folder, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out")))
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentations of every document into pieces."""
+    return pieces.encode(table(spark, folder, "documents"))
