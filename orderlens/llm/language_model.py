@@ -19,11 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlens.llm.common import id_and_text, saved, slices, word_array
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 16_000_000
 ORDER = 3
 # Least share of all tokens of an n-gram that gets a state or an arc: at most 1 / MIN_SHARE per length.
 MIN_SHARE = 2e-6
@@ -196,23 +196,28 @@ def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) ->
     spark = docs.sparkSession
     texts = id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = _read_blocks(texts)
-    words = blocks.where("word is not null").select(F.col("block").alias("home"), "code", "word", "n")
-    counts = saved(words.groupBy("word").agg(F.sum("n").alias("n")), "language-model")
     ends = blocks.where("words is not null and not held_out").count()
-    n_words, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, kinds = n_words + ends, distinct + (ends > 0)
+    tokens = ends + (blocks.agg(F.sum("n")).first()[0] or 0)
+    least = max(2.0, tokens * min_share)
+
+    # One shuffle brings equal words together; each block's row then has the count of all blocks.
+    same = Window.partitionBy("word").orderBy("home")
+    total = F.sum("n").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    words = saved(blocks.where("word is not null").select(F.col("block").alias("home"), "code", "word", "n").select(
+        "home", "code", total.alias("total"), (F.row_number().over(same) == 1).alias("first"),
+        F.when(total >= least, F.col("word")).alias("word")), "language-model")
+    kinds = words.where("first and total > 0").count() + (ends > 0)
     base_total = tokens + 0.5 * (kinds + 1)
 
     def single(n):  # log10 probability of a word, or of the unknown word, on its own
         return np.log10(np.where(n > 0, n - DISCOUNT, DISCOUNT * kinds + 1) / (tokens + 1))
 
-    least = max(2.0, tokens * min_share)
-    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").toArrow()  # at most 1 / min_share
+    frequent = words.where("first and word is not null").select("word", F.col("total").alias("n")).orderBy(
+        F.desc("n"), "word").toArrow()  # at most 1 / min_share
     size = len(frequent) + END + 1
     numbered = spark.createDataFrame(frequent.select(["word"]).append_column(
         "number", pa.array(np.arange(END + 1, size, dtype=np.int32))), "word binary, number int")
-    answers = words.join(counts.withColumnRenamed("n", "total"), "word").join(numbered, "word", "left").select(
-        "home", "code", "total", F.coalesce("number", F.lit(0)).alias("number"))
+    answers = words.join(numbered, "word", "left").select("home", "code", "total", F.coalesce("number", F.lit(0)).alias("number"))
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         code, total = answers["code"].to_numpy(), answers["total"].to_numpy()
