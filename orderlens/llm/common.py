@@ -25,7 +25,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     The result is computed once, survives lost executors, and starts a new plan.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlens.llm.common import id_and_text, saved, slices, word_array
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 ORDER = 3
 # Least share of all tokens of an n-gram that gets a state or an arc: at most 1 / MIN_SHARE per length.
 MIN_SHARE = 2e-6
@@ -107,18 +107,31 @@ def traverse(words: list[int], model: Automaton) -> float:
     return total
 
 
-BLOCKS = "block long, doc_id long, held_out boolean, words binary, code int, word binary, n long"
+BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, words binary, code int, word binary, n long"
+
+
+def pack(codes: np.ndarray) -> bytes:
+    """Compress word numbers, byte by byte of their place value: common words have small ones."""
+    return pa.compress(np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int) -> np.ndarray:
+    """Undo ``pack``."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, codec="zstd"), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
 
 
 def _read_blocks(docs: DataFrame) -> DataFrame:
     """Texts as numbers of their words within a block, and the distinct words of every block.
 
-    A row has either ``doc_id``, ``held_out`` and ``words`` or ``code``, ``word`` and ``n``, the
-    number of times the block's training texts use the word. Block numbers are random; the
-    table is saved at once, so all later steps see the same ones.
+    A block has one row with its documents (ids, whether held out, numbers of words, and all
+    words packed), and one row per distinct word with its ``code``, ``word`` and ``n``, the number
+    of times the block's training texts use it. Block numbers are random; the table is saved
+    at once, so all later steps see the same ones.
     """
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("words", pa.binary()),
-                        ("code", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
+    schema = pa.schema([
+        ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int32())),
+        ("words", pa.binary()), ("code", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
 
     def read(batches):
         for batch in batches:
@@ -126,21 +139,22 @@ def _read_blocks(docs: DataFrame) -> DataFrame:
                 block = uuid.uuid4().int >> 65
                 split = [word_array(piece.column("text"), lower=True) for piece in slices(part)]
                 encoded = pa.chunked_array([words for words, _ in split], pa.large_binary()).dictionary_encode().unify_dictionaries()
+                codes = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks])
                 distinct = encoded.chunk(0).dictionary.cast(pa.binary())
-                codes = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks]).astype(np.int32)
-                lengths = np.concatenate([np.diff(bounds) for _, bounds in split])
-                learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), lengths)
-                edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32) * 4
-                packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(edges), pa.py_buffer(codes)])
+                common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+                rank = np.empty(len(common), dtype=np.int32)
+                rank[common] = np.arange(len(common))
+                codes = rank[codes]
+                sizes = np.concatenate([np.diff(bounds) for _, bounds in split]).astype(np.int32)
+                learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), sizes)
                 n = np.bincount(codes[learned], minlength=len(distinct))
-                none = lambda kind, rows: pa.nulls(rows, kind)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), block)), part.column("doc_id"), part.column("held_out"), packed,
-                     none(pa.int32(), len(part)), none(pa.binary(), len(part)), none(pa.int64(), len(part))], schema=schema)
-                rows = len(distinct)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows, block)), none(pa.int64(), rows), none(pa.bool_(), rows), none(pa.binary(), rows),
-                     pa.array(np.arange(rows, dtype=np.int32)), distinct, pa.array(n.astype(np.int64))], schema=schema)
+                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), values)
+                texts = [pa.array([block]), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(sizes)),
+                         pa.array([pack(codes)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(texts + [pa.nulls(1, f.type) for f in list(schema)[5:]], schema=schema)
+                words = [pa.array(np.arange(len(common), dtype=np.int32)), distinct.take(pa.array(common)), pa.array(n.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(common), block)), *[
+                    pa.nulls(len(common), f.type) for f in list(schema)[1:5]], *words], schema=schema)
 
     return saved(docs.mapInArrow(read, BLOCKS), "language-model")
 
@@ -196,7 +210,7 @@ def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) ->
     spark = docs.sparkSession
     texts = id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = _read_blocks(texts)
-    ends = blocks.where("words is not null and not held_out").count()
+    ends = blocks.agg(F.sum(F.when(F.col("held_out").isNotNull(), F.size(F.filter("held_out", lambda h: ~h))))).first()[0] or 0
     tokens = ends + (blocks.agg(F.sum("n")).first()[0] or 0)
     least = max(2.0, tokens * min_share)
 
@@ -225,19 +239,19 @@ def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) ->
         values[code] = np.stack([total > 0, np.log10((total + 0.5) / base_total), single(total)], axis=1)
         number[code] = answers["number"].to_numpy()
         end = np.array([ends > 0, np.log10((ends + 0.5) / base_total), single(np.int64(ends))])
-        sums, sizes, packed = [], [], []
-        for text in texts["words"]:
-            codes = np.frombuffer(text.as_py(), dtype=np.int32)
-            sizes.append(len(codes) + 1)
-            sums.append(values[codes].sum(axis=0) + end)
-            packed.append(np.append(number[codes], np.int32(END)).tobytes())
-        sums = np.array(sums).reshape(-1, 3)
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(sizes, pa.int64()),
-                         "n_known": sums[:, 0].round().astype(np.int64), "base_score": sums[:, 1], "single": sums[:, 2],
-                         "frequent": pa.array(packed, pa.binary())})
+        sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        codes = unpack(texts["words"][0].as_py(), int(edges[-1]))
+        sums = np.array([values[codes[i:j]].sum(axis=0) for i, j in zip(edges, edges[1:])]).reshape(-1, 3) + end
+        ended = np.insert(number[codes], edges[1:], END).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(sizes), [
+            None, pa.py_buffer((4 * (edges + np.arange(len(edges)))).astype(np.int32)), pa.py_buffer(ended)])
+        return pa.table({"doc_id": texts["doc_id"].combine_chunks().flatten(), "held_out": texts["held_out"].combine_chunks().flatten(),
+                         "n_tokens": (sizes + 1).astype(np.int64), "n_known": sums[:, 0].round().astype(np.int64),
+                         "base_score": sums[:, 1], "single": sums[:, 2], "frequent": packed})
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, single double, frequent binary"
-    coded = blocks.where("words is not null").select("block", "doc_id", "held_out", "words")
+    coded = blocks.where("words is not null").select("block", "doc_id", "held_out", "sizes", "words")
     looked_up = saved(coded.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(add_up, schema), "language-model")
 
     n = np.concatenate([[0, ends], frequent["n"].to_numpy()]).astype(np.int64)
