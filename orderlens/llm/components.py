@@ -8,10 +8,10 @@ from orderlens.llm.common import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked node with the smallest node it can reach: ``node``, ``component``.
+    """Each node that can reach a smaller one, with the smallest: ``node``, ``component``.
 
     ``links`` has two columns of node ids. Direction, repeats and links of a node to
-    itself don't matter; nodes without a link to another node are not returned.
+    itself don't matter. The smallest node of each component is not returned itself.
 
     Every link points from its larger to its smaller end. Two steps alternate until
     nothing changes: ends that share a larger node are tied to the smallest of them,

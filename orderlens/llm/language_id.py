@@ -138,6 +138,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def accepted(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no known language. All columns are returned."""
-    rejected = identify(docs, model).where("rejected").select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").cast("long").eqNullSafe(F.col("_rejected_id")), "left_anti")
+    """``docs`` without the rows whose text is in no known language. All columns are returned.
+
+    Rows without a doc_id are kept, as they can't be told apart.
+    """
+    # Once saved, its size is known, and a small table is sent to the documents instead of shuffling them.
+    rejected = saved(identify(docs, model).where("rejected").select(F.col("doc_id").alias("_rejected_id")).distinct(), "languages")
+    return docs.join(rejected, F.col("doc_id").cast("long") == F.col("_rejected_id"), "left_anti")

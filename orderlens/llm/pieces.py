@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from orderlens.llm.common import id_and_text, slices, text_bytes
 
 N_BEST = 2
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 ZIPF_OFFSET = 2.7
 BYTE_PENALTY = 5.0
 MARK = "▁"  # stands for a space in piece files
@@ -140,7 +140,8 @@ def solve(data: np.ndarray, edges: np.ndarray, vocab: Vocabulary) -> Lattice:
     character = np.maximum.accumulate(np.where(width > 0, np.arange(len(data)), 0))
     at = np.flatnonzero(~spelled[character])
     found.append((at + shift[at], at + shift[at] + 1, vocab.byte_ids[data[at]]))
-    start, end, piece = (np.concatenate(part) for part in zip(*found))
+    start, end, piece = (np.concatenate([values.astype(np.int32) for values in part]) for part in zip(*found))
+    found.clear()
     order = np.lexsort((start, end))  # of equally good pieces the longest comes first
     start, end, piece = start[order], end[order], piece[order]
     score = vocab.scores[piece]

@@ -8,6 +8,8 @@ first explains much better is reported too. All of it is Spark SQL expressions.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlens.llm.common import WORD, id_and_text
@@ -35,7 +37,7 @@ def _spans(order: int, kind: str, pattern: str, group: int, least: int, accept=N
     """
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     gaps = F.split("text", pattern, -1)
-    none = f"cast(array() as array<struct<start:int,`order`:int,`end`:int,kind:string>>)"
+    none = "cast(array() as array<struct<start:int,`order`:int,`end`:int,kind:string>>)"
 
     def add(state: Column, pair: Column) -> Column:
         start = state.at + F.length(pair.gap)
@@ -70,7 +72,6 @@ def train(samples: DataFrame) -> list[float]:
     counts = {False: [1.0] * STATES ** 2, True: [1.0] * STATES ** 2}
     for row in pairs.groupBy("is_secret", "pair").count().collect():  # at most two rows per character pair
         counts[row.is_secret][row.pair] += row["count"]
-    from math import log
     ratio = []
     for first in range(STATES):
         span = slice(first * STATES, (first + 1) * STATES)
@@ -101,7 +102,10 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     for _, pattern, _, _ in PATTERNS:
         any_known = any_known | F.col("text").rlike(pattern)
     secrets = some(texts.where(any_known)).select(F.explode(known).alias("value"), F.lit(True).alias("is_secret"))
-    words = some(texts).select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value"),
+    rest = F.col("text")
+    for _, pattern, _, _ in PATTERNS:
+        rest = F.regexp_replace(rest, F.lit(pattern), F.lit(" "))
+    words = some(texts).select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("value"),
                                F.lit(False).alias("is_secret")).where(
         (F.length("value") >= 8) & ~F.col("value").rlike(r"[0-9]{2}"))
     return secrets.where("value is not null").unionByName(words)

@@ -133,5 +133,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id are kept, as they can't be told apart. All columns are returned.
     """
     groups = near_duplicates(docs.where("doc_id is not null"))
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id")).distinct()
+    # Once saved, its size is known, and a small table is sent to the documents instead of shuffling them.
+    dropped = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id")).distinct(), "fingerprints")
     return docs.join(dropped, F.col("doc_id") == F.col("_copy_id"), "left_anti")
