@@ -17,6 +17,7 @@ from orderlens.llm.common import WORD, id_and_text
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
 STATES = len(ALPHABET) + 1
 SAMPLE_DOCUMENTS = 2000
+PRIOR = 5.0  # weight of a character's own share against the pairs seen
 MIN_LOG_RATIO = 8.0
 MIN_PER_CHARACTER = 0.4
 
@@ -62,22 +63,23 @@ def _states(value: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from ``value`` and ``is_secret``.
 
-    Both models are estimated with add-one smoothing, so pairs that were never seen, and an
-    empty sample, have defined values. The result has ``STATES`` squared entries.
+    Pairs are smoothed with the share of their second character, and that by adding one, so
+    pairs that were never seen, and an empty sample, have defined values. The result has ``STATES`` squared entries.
     """
     pairs = samples.select("is_secret", _states(F.col("value")).alias("s")).select(
         "is_secret", F.explode(F.zip_with(F.slice("s", 1, F.greatest(F.size("s") - 1, F.lit(0))),
                                           F.slice("s", 2, F.greatest(F.size("s") - 1, F.lit(0))),
                                           lambda a, b: a * STATES + b)).alias("pair"))
-    counts = {False: [1.0] * STATES ** 2, True: [1.0] * STATES ** 2}
+    counts = {False: [0.0] * STATES ** 2, True: [0.0] * STATES ** 2}
     for row in pairs.groupBy("is_secret", "pair").count().collect():  # at most two rows per character pair
         counts[row.is_secret][row.pair] += row["count"]
-    ratio = []
-    for first in range(STATES):
-        span = slice(first * STATES, (first + 1) * STATES)
-        random, plain = counts[True][span], counts[False][span]
-        ratio += [round(log(r / sum(random)) - log(p / sum(plain)), 4) for r, p in zip(random, plain)]
-    return ratio
+
+    def chain(pair: list[float]) -> list[float]:
+        single = [(sum(pair[second::STATES]) + 1) / (sum(pair) + STATES) for second in range(STATES)]
+        return [log((pair[first * STATES + second] + PRIOR * single[second]) / (sum(pair[first * STATES:][:STATES]) + PRIOR))
+                for first in range(STATES) for second in range(STATES)]
+
+    return [round(secret - plain, 4) for secret, plain in zip(chain(counts[True]), chain(counts[False]))]
 
 
 def log_ratio(value: Column, model: list[float]) -> Column:
