@@ -151,8 +151,8 @@ def redact(docs: DataFrame, model: list[float]) -> DataFrame:
 
     clean = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda state: F.concat(state.text, F.substring("text", state.at + 1, F.length("text"))))
-    text = F.when(F.size("found") > 0, clean).otherwise(F.col("_row.text"))
-    columns = {"text": text, "n_chars": F.when(F.size("found") > 0, F.length(clean)).otherwise(
-        F.col("_row.n_chars")) if "n_chars" in docs.columns else None}
-    return found.select(*[columns[c].cast(docs.schema[c].dataType).alias(c) if c in columns else F.col("_row")[c].alias(c)
-                          for c in docs.columns])
+    clean = found.select("_row", F.when(F.size("found") > 0, clean).alias("_clean"))
+    changed = {"text": F.col("_clean"), "n_chars": F.length("_clean")}
+    return clean.select(*[
+        F.coalesce(changed[c].cast(docs.schema[c].dataType), F.col("_row")[c]).alias(c) if c in changed else F.col("_row")[c].alias(c)
+        for c in docs.columns])
