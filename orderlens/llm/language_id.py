@@ -82,8 +82,8 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     or without a letter in the text are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "doc_id").select(
-        "*", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language).drop("place").distinct()
+    ids = saved(docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "doc_id").select(
+        "*", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language).drop("place").distinct(), "language-sample")
     sample = saved(id_and_text(docs.where("lang is not null"), "lang").join(ids, ["doc_id", "lang"]), "language-sample")
 
     def presence(group: pd.DataFrame) -> pd.DataFrame:
