@@ -146,7 +146,8 @@ def approx_region_analysis(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFra
     """``region_analysis`` with sketch-estimated distinct counts.
 
     The sketches merge map-side, so no (region, value) shuffle is needed; small
-    counts are kept exactly by the sketch's list and set modes.
+    counts are kept exactly by the sketch's list and set modes. Sketches skip empty
+    text, so every value gets a prefix.
     """
     return (
         clean_measures(lines)
@@ -154,8 +155,8 @@ def approx_region_analysis(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFra
         .groupBy("region")
         .agg(
             *_sales_profit(),
-            F.hll_sketch_agg("order_id", lg_k).alias("_orders"),
-            F.hll_sketch_agg("customer_name", lg_k).alias("_customers"),
+            F.hll_sketch_agg(F.concat(F.lit("="), "order_id"), lg_k).alias("_orders"),
+            F.hll_sketch_agg(F.concat(F.lit("="), "customer_name"), lg_k).alias("_customers"),
         )
         .select(
             "region",
@@ -255,13 +256,13 @@ def yearly_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sums(lines: DataFrame) -> DataFrame:
-    """Per order month (``yyyy-MM``): exact decimal sums ``_sales`` and ``_profit``."""
+def monthly_sums(lines: DataFrame, *by: str) -> DataFrame:
+    """Per order month (``yyyy-MM``) and the columns ``by``: exact decimal sums ``_sales`` and ``_profit``."""
     return (
         clean_measures(lines)
         .withColumn("year_month", F.date_format(parse_date("order_date"), "yyyy-MM"))
         .where(F.col("year_month").isNotNull())
-        .groupBy("year_month")
+        .groupBy("year_month", *by)
         .agg(*_sales_profit())
     )
 

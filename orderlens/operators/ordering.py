@@ -10,11 +10,9 @@ size fixed by the partition count, so they are broadcast to the ranges.
 Ranges are balanced by sampling the full sort key (including a tie-breaker),
 so even a value shared by a third of the rows is split across ranges.
 
-The numbering and the per-range totals read the same range-partitioned
-shuffle, which Spark materialises once and reuses; a lost executor's output
-is recomputed with the same range bounds. Where a session turns exchange
-reuse off, the partitioned rows are checkpointed to the shared folder first,
-so both sides still see one partitioning.
+The numbering and the per-range totals must see the same ranges. Left to the
+optimizer, each would read its own columns and be partitioned with bounds of
+its own, so the partitioned rows are checkpointed to the shared folder once.
 """
 
 from __future__ import annotations
@@ -50,10 +48,8 @@ def global_rank(
     """
     parts = _partition_count(df, num_partitions)
     ranged = df.repartitionByRange(parts, *order_by).withColumn("_range", F.spark_partition_id())
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        shared_dir(spark)
-        ranged = ranged.checkpoint()
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
 
     local = Window.partitionBy("_range").orderBy(*order_by)
     numbered = ranged.withColumn("_local_pos", F.row_number().over(local))

@@ -194,17 +194,10 @@ def histograms(lines: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def dimension_values(lines: DataFrame) -> DataFrame:
     """Distinct order years, categories and regions, as offered by the dashboard filters."""
-    years = lines.select(
-        F.lit("year").alias("dimension"),
-        F.year(parse_date("order_date")).cast("string").alias("value"),
-    )
-    cats = lines.select(F.lit("category").alias("dimension"), F.col("category").alias("value"))
-    regions = lines.select(F.lit("region").alias("dimension"), F.col("region").alias("value"))
-    return (
-        years.unionByName(cats).unionByName(regions)
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    pair = lambda dimension, value: F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
+    pairs = F.array(pair("year", F.year(parse_date("order_date")).cast("string")),
+                    pair("category", F.col("category")), pair("region", F.col("region")))
+    return lines.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
 
 
 def correlation_matrix(lines: DataFrame, measures: list[str] = SUMMARY_MEASURES) -> DataFrame:

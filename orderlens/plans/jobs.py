@@ -112,6 +112,10 @@ def yoy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.yoy_trend(_lines(spark, tables_dir))
 
 
+def monthly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_category_trend(_lines(spark, tables_dir))
+
+
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_trend(_lines(spark, tables_dir))
 
@@ -253,12 +257,15 @@ EXAMPLE_REGIONS = ["West", "East"]
 
 def filter_selection(spark: SparkSession, tables_dir: str, years=None, categories=None,
                      regions=None) -> DataFrame:
-    """Lines of one selection; without arguments, the dashboard's example selection."""
-    if years is None and categories is None and regions is None:
-        years, regions = EXAMPLE_YEARS, EXAMPLE_REGIONS
+    """Lines of one selection; an absent list imposes nothing."""
     return selections.filter_selection(_lines(spark, tables_dir), years, categories, regions)
 
 
+def example_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the dashboard's example selection."""
+    return filter_selection(spark, tables_dir, EXAMPLE_YEARS, None, EXAMPLE_REGIONS)
+
+
 def selection_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.selection_kpis(_lines(spark, tables_dir), tables.selections(spark, tables_dir))
 

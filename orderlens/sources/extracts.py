@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.sources.csv_files import SOURCE_COLUMNS, type_order_line_fields
 from orderlens.tables import ORDER_LINE_COLUMNS
 
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# Every field starts with a comma; the first one gets its comma before splitting.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 TYPED_COLUMNS = ["file_id", "line_no"] + ORDER_LINE_COLUMNS
 
@@ -34,7 +35,7 @@ def strip_carriage_return(text: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """The raw CSV fields of a line, quotes still in place."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

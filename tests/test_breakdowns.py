@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, tables_dir
 from orderlens.operators import breakdowns, prepare
@@ -30,3 +31,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, tables_dir(folder)), sql, tables_dir(folder))
+
+
+def test_sketch_counts_empty_text(spark):
+    lines = spark.createDataFrame([("West", "", "Ann", 1.0, 1.0), ("West", "a", "Ann", 2.0, 1.0)],
+                                  "region string, order_id string, customer_name string, sales double, profit double")
+    lines = lines.withColumns({"quantity": F.lit(1), "discount": F.lit(0.0)})
+    assert breakdowns.approx_region_analysis(lines).select("orders", "customers").first()[:] == (2, 1)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import tables_dir
 from plain_extract_reader import parse
@@ -51,3 +52,12 @@ def test_small_made_up_file(spark):
     assert r["customer_name"] == " Ada, Jr." and r["product_name"] == 'Desk 5" x 7", oak'
     assert (r["sales"], r["quantity"], r["discount"], r["profit"], r["segment"]) == (None, 3, 0.5, -2.0, None)
     assert sorted((b[0], b[1]) for b in bad.collect()) == [(1, 3), (1, 4), (2, 2)]
+
+
+@pytest.mark.parametrize("line, fields", [
+    (",a", ["", "a"]), (",,a", ["", "", "a"]), (",", ["", ""]), ("a", ["a"]), ("a,", ["a", ""]),
+    ('"x, y",b', ['"x, y"', "b"]), ('"",b', ['""', "b"]),
+])
+def test_fields_at_the_edges_of_a_line(spark, line, fields):
+    row = spark.createDataFrame([(line,)], "text string").select(extracts.split_fields(F.col("text"))).first()
+    assert row[0] == fields

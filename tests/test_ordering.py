@@ -54,3 +54,12 @@ def test_exact_quantiles_match_linear_interpolation(spark):
             hi = min(lo + 1, len(xs) - 1)
             want = xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
             assert got[(g, q)] == pytest.approx(want)
+
+
+def test_global_rank_carries_other_columns(spark):
+    """Columns that only the ranked side needs must not change the ranges."""
+    df = spark.range(400_000).selectExpr("xxhash64(id) AS k", "id AS w", "repeat('x', int(id % 50)) AS note")
+    ranked = global_rank(df, [F.col("k").asc()], num_partitions=7).select("k", "rank", "note")
+    ks = [r.k for r in ranked.orderBy("rank").select("k").collect()]
+    assert ks == sorted(ks)
+    assert ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()[:] == (1, 400_000, 400_000)

@@ -53,7 +53,8 @@ def test_ranking_uses_range_partitions_not_one_task(spark, job):
     df = job(spark, tables_dir("sf0.01"))
     df.collect()
     plan = _plan(df)
-    assert "rangepartitioning" in plan
+    # The ranked rows were dealt out by range and saved with the number of their range.
+    assert any("ExistingRDD" in line and "_range" in line for line in plan.splitlines())
     # Every single-partition exchange sits on a per-range or per-group aggregate,
     # never directly on customer or value rows.
     lines = plan.splitlines()

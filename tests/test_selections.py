@@ -3,11 +3,11 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, tables_dir
-from orderlens.operators import selections
+from orderlens.operators import selections, trends
 from orderlens.plans import jobs
 
 CASES = [
-    (jobs.filter_selection, selections.FILTER_SELECTION_SQL),
+    (jobs.example_selection, selections.FILTER_SELECTION_SQL),
     (jobs.selection_kpis, selections.SELECTION_KPIS_SQL),
     (jobs.selection_yoy_trend, selections.SELECTION_YOY_TREND_SQL),
     (jobs.selection_summary, selections.SELECTION_SUMMARY_SQL),
@@ -55,3 +55,13 @@ def test_more_selections_than_one_word(spark):
         assert r["total_customers"] == len({l.customer_name for l in kept if l.customer_name})
         sales = sum(l.sales for l in kept if l.sales == l.sales)
         assert r["total_revenue"] == pytest.approx(sales)
+
+
+def test_absent_lists_keep_all_lines(spark):
+    folder = tables_dir("sf0.001")
+    assert jobs.filter_selection(spark, folder).count() == spark.read.parquet(f"{folder}/order_lines.parquet").count()
+
+
+def test_monthly_category_trend(spark):
+    for folder in ("sf0.01", "odd"):
+        assert_same_rows(jobs.monthly_category_trend(spark, tables_dir(folder)), trends.MONTHLY_CATEGORY_TREND_SQL, tables_dir(folder))
