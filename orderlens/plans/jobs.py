@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import storage, tables
 from orderlens.operators import (
+    baskets,
     breakdowns,
     customers,
     discounts,
+    forecast,
+    loyalty,
     model,
     prepare,
     profiling,
@@ -164,6 +167,22 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.top_customers(_lines(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.customer_retention(_lines(spark, tables_dir))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.customer_rfm(_lines(spark, tables_dir))
+
+
+def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequently_bought_together(_lines(spark, tables_dir))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_lines(spark, tables_dir))
+
+
 # --- rankings and findings -------------------------------------------------
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
