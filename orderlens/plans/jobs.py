@@ -30,7 +30,7 @@ from orderlens.operators import (
     trends,
 )
 from orderlens.plans import pages
-from orderlens.sources import csv_files, extracts
+from orderlens.sources import csv_exports, csv_files, extracts
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,13 +409,35 @@ def load_order_extracts(spark: SparkSession, tables_dir: str,
     return the typed table as written.
 
     Without ``output_dir`` both go to a new folder of this run under the
-    session's shared folder, as ``order_lines`` and ``quarantine``.
+    session's shared folder, as ``quarantined=false`` and ``quarantined=true``.
     """
-    target = output_dir or storage.new_run_dir(spark, "order_extracts")
-    typed_dir = os.path.join(target, "order_lines")
-    extracts.write_parsed_extracts(
-        tables.extract_lines(spark, tables_dir), typed_dir, os.path.join(target, "quarantine"))
-    return spark.read.parquet(typed_dir)
+    parsed = extracts.parsed_lines(tables.extract_lines(spark, tables_dir))
+    return extracts.good_lines(
+        extracts.write_parsed(parsed, output_dir or storage.new_run_dir(spark, "order_extracts")))
+
+
+def current_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all export files into one table of current order lines, write it and return it as written."""
+    current = extracts.current_order_lines(
+        extracts.load_order_extracts(tables.extract_lines(spark, tables_dir)))
+    target = output_dir or storage.new_run_dir(spark, "current_order_lines")
+    current.write.parquet(target)
+    return spark.read.schema(current.schema).parquet(target)
+
+
+def load_csv_exports(spark: SparkSession, files_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load export files kept as ``file_id=N`` folders of CSV files; written like ``load_order_extracts``.
+
+    Returns the typed order lines with their ``file_id``.
+    """
+    parsed = csv_exports.parsed_files(csv_exports.read_files(spark, files_dir))
+    written = extracts.write_parsed(parsed, output_dir or storage.new_run_dir(spark, "csv_exports"))
+    return extracts.good_lines(written).drop("line_no")
+
+
+def csv_export_types(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Inferred type of every column of every export file in ``files_dir``."""
+    return csv_exports.column_types(csv_exports.read_files(spark, files_dir))
 
 
 def quarantined_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,70 +45,105 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _clean(lines: DataFrame) -> DataFrame:
-    return lines.select("file_id", "line_no", "text",
-                        strip_carriage_return(F.col("text")).alias("_line"))
+def header_names(header: Column) -> Column:
+    """The column names of a header line."""
+    return F.transform(split_fields(strip_carriage_return(header)), unquote)
 
 
-def header_positions(header_lines: DataFrame) -> DataFrame:
+def header_positions(header_lines: DataFrame, *more: str) -> DataFrame:
     """One row per file: its field count and the 1-based position of each source column (0 if absent)."""
-    names = F.transform(split_fields(strip_carriage_return(F.col("text"))), unquote)
+    names = header_names(F.col("text"))
     return header_lines.select(
         "file_id",
+        *more,
         F.size(names).alias("_header_size"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos{i}")
           for i, c in enumerate(SOURCE_COLUMNS)],
     )
 
 
-def parse_extract_lines(lines: DataFrame, earlier_headers: DataFrame | None = None
-                        ) -> tuple[DataFrame, DataFrame]:
-    """Split export lines into typed good lines and quarantined bad lines.
+def bind_fields(data: DataFrame) -> DataFrame:
+    """Parse data lines that carry the positions of their file's header.
 
-    ``earlier_headers`` holds header lines ``(file_id, line_no, text)`` seen
-    before, for data lines whose file header arrived in an earlier batch.
-    Returns ``(typed, quarantined)``; blank data lines are in neither.
+    Returns the typed columns of every non-blank line, whether it is ``quarantined``, and
+    the ``text`` of those that are.
     """
-    cleaned = _clean(lines)
-    headers = lines.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
-    if earlier_headers is not None:
-        headers = headers.unionByName(earlier_headers.select("file_id", "line_no", "text")).distinct()
-    positions = header_positions(headers)
-
-    data = cleaned.where((F.col("line_no") > 1) & (F.col("_line") != ""))
-    joined = data.join(positions, "file_id", "left").withColumn("_fields", split_fields(F.col("_line")))
+    split = data.withColumn("_line", strip_carriage_return(F.col("text"))).where(F.col("_line") != "").withColumn(
+        "_fields", split_fields(F.col("_line")))
     has_all = F.lit(True)
     for i in range(len(SOURCE_COLUMNS)):
         has_all = has_all & (F.col(f"_pos{i}") > 0)
     good = F.coalesce(has_all & (F.size("_fields") == F.col("_header_size")), F.lit(False))
-    joined = joined.withColumn("_good", good)
 
     fields = {
-        name: unquote(F.try_element_at(F.col("_fields"), F.col(f"_pos{i}")))
+        name: unquote(F.try_element_at(F.col("_fields"), F.when(F.col(f"_pos{i}") > 0, F.col(f"_pos{i}"))))
         for i, name in enumerate(ORDER_LINE_COLUMNS)
     }
-    typed = joined.where(F.col("_good")).select(
-        "file_id", "line_no", *type_order_line_fields(fields)
+    return split.withColumn("quarantined", ~good).select(
+        "file_id", "line_no", *type_order_line_fields(fields),
+        F.when(F.col("quarantined"), F.col("text")).alias("text"), "quarantined",
     )
-    quarantined = joined.where(~F.col("_good")).select("file_id", "line_no", "text")
-    return typed, quarantined
+
+
+def parsed_lines(lines: DataFrame, earlier_headers: DataFrame | None = None) -> DataFrame:
+    """All non-blank data lines, parsed once: good and quarantined ones in one table.
+
+    ``earlier_headers`` holds header lines ``(file_id, line_no, text)`` seen
+    before, for data lines whose file header arrived in an earlier batch.
+    """
+    headers = lines.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
+    if earlier_headers is not None:
+        headers = headers.unionByName(earlier_headers.select("file_id", "line_no", "text")).distinct()
+    data = lines.where(F.col("line_no") > 1).select("file_id", "line_no", "text")
+    return bind_fields(data.join(header_positions(headers), "file_id", "left"))
+
+
+def good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("quarantined")).select(TYPED_COLUMNS)
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("quarantined")).select("file_id", "line_no", "text")
+
+
+def parse_extract_lines(lines: DataFrame, earlier_headers: DataFrame | None = None
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Split export lines into typed good lines and quarantined bad lines.
+
+    Returns ``(typed, quarantined)``; blank data lines are in neither.
+    """
+    parsed = parsed_lines(lines, earlier_headers)
+    return good_lines(parsed), bad_lines(parsed)
 
 
 def load_order_extracts(lines: DataFrame) -> DataFrame:
     """Typed order lines of all good export lines; re-sent files stay as separate rows."""
-    typed, _ = parse_extract_lines(lines)
-    return typed
+    return good_lines(parsed_lines(lines))
 
 
 def quarantined_extract_lines(lines: DataFrame) -> DataFrame:
     """Data lines that cannot be parsed, with their file, line number and text."""
-    _, bad = parse_extract_lines(lines)
-    return bad
+    return bad_lines(parsed_lines(lines))
 
 
-def write_parsed_extracts(lines: DataFrame, table_dir: str, quarantine_dir: str,
-                          mode: str = "errorifexists") -> None:
-    """Write the typed order-line table and the quarantine as Parquet."""
-    typed, bad = parse_extract_lines(lines)
-    typed.write.mode(mode).parquet(table_dir)
-    bad.write.mode(mode).parquet(quarantine_dir)
+def write_parsed(parsed: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write parsed lines as Parquet and return the table as written.
+
+    The text is parsed once: good lines go to ``quarantined=false`` in the folder and the
+    others to ``quarantined=true``.
+    """
+    parsed.write.mode(mode).partitionBy("quarantined").parquet(folder)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(folder)
+
+
+def current_order_lines(typed: DataFrame) -> DataFrame:
+    """The newest version of every order line, from all export files.
+
+    Lines with the same row id are versions of one order line; the one in the highest file,
+    and there in the highest line, replaces the others as a whole. A line without a row id is
+    an order line of its own, keyed by its place, so such lines don't meet in one group.
+    """
+    own_place = [F.when(F.col("row_id").isNull(), F.col(c)).alias(f"_{c}") for c in ("file_id", "line_no")]
+    newest = typed.groupBy("row_id", *own_place).agg(F.max(F.struct(
+        "file_id", "line_no", *[c for c in ORDER_LINE_COLUMNS if c != "row_id"])).alias("_newest"))
+    return newest.select("row_id", "_newest.*").select(TYPED_COLUMNS)

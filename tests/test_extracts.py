@@ -8,6 +8,7 @@ from helpers import tables_dir
 from plain_extract_reader import parse
 from orderlens.plans import jobs
 from orderlens.sources import extracts
+from orderlens.sources.csv_files import read_csv_inferred
 
 
 def _rows(folder):
@@ -61,3 +62,46 @@ def test_small_made_up_file(spark):
 def test_fields_at_the_edges_of_a_line(spark, line, fields):
     row = spark.createDataFrame([(line,)], "text string").select(extracts.split_fields(F.col("text"))).first()
     assert row[0] == fields
+
+
+def test_newest_version_of_each_order_line(spark):
+    row = lambda file_id, line_no, row_id, city: tuple(
+        {"file_id": file_id, "line_no": line_no, "row_id": row_id, "city": city}.get(c) for c in extracts.TYPED_COLUMNS)
+    typed = spark.createDataFrame(
+        [row(1, 9, 7, "old"), row(2, 2, 7, "older"), row(2, 3, 7, None), row(1, 2, None, "x"), row(1, 3, None, "x")],
+        extracts.load_order_extracts(spark.createDataFrame([], "file_id long, line_no long, text string")).schema)
+    got = extracts.current_order_lines(typed)
+    assert got.columns == extracts.TYPED_COLUMNS
+    assert sorted((r.file_id, r.line_no, r.city) for r in got.collect()) == [(1, 2, "x"), (1, 3, "x"), (2, 3, None)]
+
+
+def test_current_lines_of_all_files(spark):
+    newest = {}
+    for r in sorted(parse(_rows("sf0.01"))[0], key=_key):
+        newest[("row", r[2]) if r[2] is not None else _key(r)] = r
+    got = jobs.current_order_lines(spark, tables_dir("sf0.01")).collect()
+    assert sorted(map(tuple, got), key=_key) == sorted(newest.values(), key=_key)
+
+
+def test_whole_csv_files(spark, tmp_path):
+    # Made-up files for the test: a line break in a quoted field, Latin-1 letters, a short and an empty line.
+    header = ",".join(extracts.SOURCE_COLUMNS)
+    row = "5,SO-5" + "," * 15 + '"Tisch,\nnaß ""A"""' + ",1e2,3,0.5,-2"
+    for number, text in [(1, f"{header}\r\n{row}\r\n\r\nx,y\r\n"), (2, "Flag,Day,Size,Odd\nTRUE,2016-02-29,1e2,\nfalse,,7, 5,6\n"), (3, "Only\n")]:
+        folder = tmp_path / "files" / f"file_id={number}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_bytes(text.encode("latin-1"))
+    files = str(tmp_path / "files")
+    got = jobs.load_csv_exports(spark, files, str(tmp_path / "out")).collect()
+    assert [(r.file_id, r.row_id, r.product_name, r.sales, r.quantity) for r in got] == [(1, 5, 'Tisch,\nnaß "A"', None, 3)]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantined=true")).select("file_id", "text").collect()
+    assert sorted((r.file_id, r.text.strip()) for r in bad) == [(1, "x,y"), (2, "TRUE,2016-02-29,1e2,"), (2, "false,,7, 5,6")]
+    types = jobs.csv_export_types(spark, files).where("file_id > 1").orderBy("file_id", "position").collect()
+    assert [tuple(r)[2:] for r in types] == [
+        ("Flag", 2, "boolean"), ("Day", 1, "date"), ("Size", 2, "double"), ("Odd", 1, "string"), ("Only", 0, "string")]
+
+
+def test_inferred_types_of_a_csv_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("Name,Size\nJosé,3\nb,4\n".encode("latin-1"))
+    df = read_csv_inferred(spark, str(tmp_path))
+    assert df.dtypes == [("Name", "string"), ("Size", "int")] and {r.Name for r in df.collect()} == {"José", "b"}
