@@ -6,11 +6,11 @@ keeps nothing.
 
 Evaluating every saved selection by joining it to every line would multiply
 the lines by the number of selections. Instead each selection gets one bit of
-a 63-bit word, and each distinct (year, category, region) cell gets the mask of
-the selections that keep it; the cells are few, so this is small. Sums are
-taken per cell and spread to the selections by their bits. Distinct orders and
-customers are exact: each order (or customer) ORs the masks of its lines'
-cells, keys are counted per distinct mask, and the counts are spread to the
+a 63-bit word, and the year, category and region of a line each look up the
+bits of the selections that list them. Sums are taken per distinct (year,
+category, region) cell and spread to the selections by their bits. Distinct
+orders and customers are exact: each order (or customer) ORs the masks of its
+lines, keys are counted per distinct mask, and the counts are spread to the
 bits; orders and customers share one scan and one shuffle.
 No row is ever copied once per selection.
 """
@@ -88,46 +88,32 @@ def _with_cell(lines: DataFrame) -> DataFrame:
     return clean_measures(lines).withColumn("year", F.year(parse_date("order_date")))
 
 
-def cell_masks(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """For each distinct cell and word, the OR of the bits of the selections that keep it."""
+def with_masks(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """Add to rows with a year, category and region the ``mask`` of the selections that keep them.
+
+    Returns a row per ``word`` of the mask that isn't zero. The bits of each value, and of
+    absent lists, come from the saved selections alone, a small table that people fill in,
+    so they are sent to the rows, which are never shuffled for this.
+    """
     numbered = _numbered_selections(selections)
+    dimensions = {"year": "years", "category": "categories", "region": "regions"}
+    no_bits = F.lit(0).cast("bigint")
+    absent = numbered.groupBy("word").agg(*[
+        F.coalesce(F.bit_or(F.when(F.col(lists).isNull(), F.col("_bit"))), no_bits).alias(f"_absent_{dim}")
+        for dim, lists in dimensions.items()])
     words = numbered.agg(F.max("word").alias("w")).scalar()
-    out = cells.select(*CELL).distinct().withColumn(
-        "word", F.explode(F.sequence(F.lit(0), words))
-    )
+    out = rows.withColumn("word", F.explode(F.sequence(F.lit(0), words))).join(F.broadcast(absent), "word")
     mask = F.lit(-1).cast("bigint")
-    for dim, list_col in (("year", "years"), ("category", "categories"), ("region", "regions")):
-        explicit = (
-            numbered.select(F.col("word").alias("_ew"), "_bit",
-                            F.explode(F.array_distinct(list_col)).alias("_v"))
-            .where(F.col("_v").isNotNull())
-            .groupBy("_ew", "_v")
-            .agg(F.bit_or("_bit").alias(f"_e_{dim}"))
-        )
-        wildcard = (
-            numbered.where(F.col(list_col).isNull())
-            .groupBy("word")
-            .agg(F.bit_or("_bit").alias(f"_w_{dim}"))
-        )
-        out = (
-            out.join(explicit, (F.col("word") == F.col("_ew")) & (F.col(dim) == F.col("_v")), "left")
-            .drop("_ew", "_v")
-            .join(wildcard, "word", "left")
-        )
-        mask = mask.bitwiseAND(
-            F.coalesce(F.col(f"_e_{dim}"), F.lit(0).cast("bigint"))
-            .bitwiseOR(F.coalesce(F.col(f"_w_{dim}"), F.lit(0).cast("bigint")))
+    for dim, lists in dimensions.items():
+        listed = (
+            numbered.select("word", "_bit", F.explode(lists).alias(dim))
+            .where(F.col(dim).isNotNull())
+            .groupBy("word", dim)
+            .agg(F.bit_or("_bit").alias(f"_listed_{dim}"))
         )
-    return out.select(*CELL, "word", mask.alias("mask")).where(F.col("mask") != 0)
-
-
-def _join_cells(df: DataFrame, masks: DataFrame) -> DataFrame:
-    m = masks.select(*[F.col(c).alias(f"_m_{c}") for c in CELL], "word", "mask")
-    cond = None
-    for c in CELL:
-        part = df[c].eqNullSafe(m[f"_m_{c}"])
-        cond = part if cond is None else cond & part
-    return df.join(m, cond).drop(*[f"_m_{c}" for c in CELL])
+        out = out.join(F.broadcast(listed), ["word", dim], "left")
+        mask = mask.bitwiseAND(F.coalesce(f"_listed_{dim}", no_bits).bitwiseOR(F.col(f"_absent_{dim}")))
+    return out.select(*rows.columns, "word", mask.alias("mask")).where(F.col("mask") != 0)
 
 
 def _spread_bits(df: DataFrame, selections: DataFrame) -> DataFrame:
@@ -140,26 +126,24 @@ def _spread_bits(df: DataFrame, selections: DataFrame) -> DataFrame:
     return bits.join(numbered, ["word", "_bit_no"]).drop("word", "_bit_no", "mask")
 
 
-def _distinct_per_selection(lines: DataFrame, masks: DataFrame, selections: DataFrame,
+def _distinct_per_selection(lines: DataFrame, selections: DataFrame,
                             keys: dict[str, str], by: list[str]) -> DataFrame:
     """Exact distinct counts of several key columns per selection, in one scan and one shuffle.
 
-    ``keys`` maps an output name to a key column. Each line picks up its
-    cell's masks map-side (the masks table is small); one aggregation ORs
-    them per (kind, key), its partial step dropping repeated lines, and keys
-    are then counted per distinct mask and spread to the selections.
+    ``keys`` maps an output name to a key column. Each line picks up its mask
+    without a shuffle; one aggregation ORs the masks per (kind, key), its
+    partial step dropping repeated lines, and keys are then counted per
+    distinct mask and spread to the selections.
     """
     kinds = F.array(*[
         F.struct(F.lit(name).alias("kind"), F.col(column).cast("string").alias("key"))
         for name, column in keys.items()
     ])
-    keyed = (
-        lines.select(*CELL, F.explode(kinds).alias("_k"))
-        .select(*CELL, "_k.kind", "_k.key")
-        .where(F.col("key").isNotNull())
-    )
     per_key = (
-        _join_cells(keyed, masks)
+        with_masks(lines.select(*CELL, kinds.alias("_kinds")), selections)
+        .select(*by, "word", "mask", F.explode("_kinds").alias("_k"))
+        .select(*by, "word", "mask", "_k.kind", "_k.key")
+        .where(F.col("key").isNotNull())
         .groupBy("word", "kind", "key", *by)
         .agg(F.bit_or("mask").alias("mask"))
     )
@@ -171,7 +155,7 @@ def _distinct_per_selection(lines: DataFrame, masks: DataFrame, selections: Data
     )
 
 
-def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFrame,
+def _sums_per_selection(cells: DataFrame, selections: DataFrame,
                         by: list[str], extra: list[str] | None = None) -> DataFrame:
     """Money sums and line counts per selection (and ``by``), summed per cell first.
 
@@ -189,7 +173,7 @@ def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFram
         F.sum(line_margin_filled()).alias("_margin_sum"),
     )
     return (
-        _spread_bits(_join_cells(sums, masks), selections)
+        _spread_bits(with_masks(sums, selections), selections)
         .groupBy("selection_id", *by, *extra)
         .agg(
             F.sum("_sales").alias("_sales"),
@@ -206,10 +190,9 @@ def _sums_per_selection(cells: DataFrame, masks: DataFrame, selections: DataFram
 def selection_kpis(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Headline KPIs of every saved selection, in one pass over the lines per measure kind."""
     cells = _with_cell(lines)
-    masks = cell_masks(cells, selections)
-    sums = _sums_per_selection(cells, masks, selections, [])
+    sums = _sums_per_selection(cells, selections, [])
     distinct = _distinct_per_selection(
-        cells, masks, selections,
+        cells, selections,
         {"total_orders": "order_id", "total_customers": "customer_name"}, [])
     zero = F.lit(0).cast("decimal(28,4)")
     out = (
@@ -239,9 +222,8 @@ def selection_kpis(lines: DataFrame, selections: DataFrame) -> DataFrame:
 def selection_yoy_trend(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Yearly revenue, profit, orders, margin and growth over the previous present year, per selection."""
     cells = _with_cell(lines)
-    masks = cell_masks(cells, selections)
-    sums = _sums_per_selection(cells, masks, selections, ["year"])
-    orders = _distinct_per_selection(cells, masks, selections, {"orders": "order_id"}, ["year"])
+    sums = _sums_per_selection(cells, selections, ["year"])
+    orders = _distinct_per_selection(cells, selections, {"orders": "order_id"}, ["year"])
     yearly = (
         sums.where(F.col("year").isNotNull())
         .join(orders, ["selection_id", "year"], "left")
@@ -267,8 +249,7 @@ def selection_category_summary(lines: DataFrame, selections: DataFrame) -> DataF
     categories with lines in the selection appear.
     """
     cells = _with_cell(lines)
-    masks = cell_masks(cells, selections)
-    sums = _sums_per_selection(cells, masks, selections, ["category"])
+    sums = _sums_per_selection(cells, selections, ["category"])
     return sums.where(F.col("category").isNotNull()).select(
         "selection_id",
         "category",
@@ -286,10 +267,9 @@ def selection_region_analysis(lines: DataFrame, selections: DataFrame) -> DataFr
     regions with lines in the selection appear.
     """
     cells = _with_cell(lines)
-    masks = cell_masks(cells, selections)
-    sums = _sums_per_selection(cells, masks, selections, ["region"])
+    sums = _sums_per_selection(cells, selections, ["region"])
     distinct = _distinct_per_selection(
-        cells, masks, selections, {"orders": "order_id", "customers": "customer_name"}, ["region"])
+        cells, selections, {"orders": "order_id", "customers": "customer_name"}, ["region"])
     keys = ["selection_id", "region"]
     return (
         sums.where(F.col("region").isNotNull())
@@ -311,9 +291,8 @@ def selection_discount_band_summary(lines: DataFrame, selections: DataFrame) ->
     lines with sales; the discount table of the dashboard for every saved view at once."""
     label, order = discount_band_columns()
     cells = _with_cell(lines).withColumns({"discount_band": label, "band_order": order})
-    masks = cell_masks(cells, selections)
     sums = _sums_per_selection(
-        cells.where(F.col("band_order").isNotNull()), masks, selections, [],
+        cells.where(F.col("band_order").isNotNull()), selections, [],
         extra=["discount_band", "band_order"],
     )
     return sums.select(
@@ -329,8 +308,7 @@ def selection_discount_band_summary(lines: DataFrame, selections: DataFrame) ->
 def selection_summary(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Lines kept by each saved selection, beside the order date span of all lines."""
     cells = _with_cell(lines)
-    masks = cell_masks(cells, selections)
-    counts = _sums_per_selection(cells, masks, selections, []).select("selection_id", "_lines")
+    counts = _sums_per_selection(cells, selections, []).select("selection_id", "_lines")
     od = parse_date("order_date")
     span = lines.agg(F.min(od).alias("date_min"), F.max(od).alias("date_max"))
     return (

@@ -70,3 +70,16 @@ def test_cast_measures_types_text(spark):
     rows = csv_files.cast_measures(df).collect()
     assert tuple(rows[0]) == (1.5, 2, 0.2, -3.0, "x")
     assert tuple(rows[1]) == (None, None, None, None, "y")
+
+
+@pytest.mark.parametrize("job", [jobs.selection_kpis, jobs.selection_yoy_trend, jobs.selection_region_analysis],
+                         ids=lambda j: j.__name__)
+def test_selections_do_not_shuffle_single_lines(spark, job):
+    """Even where Spark takes no table for small, only partial sums and distinct keys move."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, tables_dir("sf0.01"))).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_cell = [i for i, line in enumerate(plan) if re.search(r"hashpartitioning\((?=.*region#)(?=.*category#)", line)]
+    assert by_cell and all("HashAggregate" in plan[i + 1] for i in by_cell)
