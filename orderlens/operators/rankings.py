@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import money_sum, to_double
+from orderlens.functions.columns import money_sum, percent, to_double
 from orderlens.operators import breakdowns, discounts, trends
 from orderlens.operators.prepare import SQL_CLEAN_LINES, clean_measures
 from orderlens.tables import ORDER_LINE_COLUMNS
@@ -79,19 +79,21 @@ def best_segment(lines: DataFrame) -> DataFrame:
 
 
 def ranked_breakdowns(lines: DataFrame) -> DataFrame:
-    """Bar-chart order: categories by sales, regions and ship modes by margin, ascending."""
-    parts = [
-        breakdowns.category_summary(lines).select(
-            F.lit("category").alias("breakdown"), F.col("category").alias("name"),
-            F.col("sales").alias("value")),
-        breakdowns.region_analysis(lines).select(
-            F.lit("region").alias("breakdown"), F.col("region").alias("name"),
-            F.col("profit_margin_pct").alias("value")),
-        breakdowns.shipping_analysis(lines).select(
-            F.lit("ship_mode").alias("breakdown"), F.col("ship_mode").alias("name"),
-            F.col("profit_margin_pct").alias("value")),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Bar-chart order: categories by sales, regions and ship modes by margin, ascending.
+
+    The lines are read once; each counts towards its category, region and ship mode.
+    """
+    names = F.array(*[F.struct(F.lit(c).alias("breakdown"), F.col(c).alias("name"))
+                      for c in ("category", "region", "ship_mode")])
+    sums = (
+        clean_measures(lines)
+        .select(F.inline(names), "sales", "profit")
+        .where(F.col("name").isNotNull())
+        .groupBy("breakdown", "name")
+        .agg(money_sum("sales").alias("_sales"), money_sum("profit").alias("_profit"))
+    )
+    rows = sums.withColumn("value", F.when(F.col("breakdown") == "category", to_double("_sales"))
+                           .otherwise(percent("_profit", "_sales")))
     order = Window.partitionBy("breakdown").orderBy(
         F.col("value").asc_nulls_last(), F.col("name").asc()
     )

@@ -194,3 +194,24 @@ def test_strict_enrichment_rejects_bad_dates(spark, ten):
     with pytest.raises(prepare.InvalidDateError):
         prepare.enrich_order_lines(bad, strict=True)
     assert prepare.enrich_order_lines(bad).where("order_date IS NULL").count() == 1
+
+
+def test_ranked_bars_and_estimated_counts(ten):
+    bars = {}
+    for r in sorted(rankings.ranked_breakdowns(ten).collect(), key=lambda r: (r.breakdown, r["rank"])):
+        bars.setdefault(r.breakdown, []).append((r.name, round(r.value, 2)))
+    assert bars == {
+        "category": [("Office Supplies", 250), ("Technology", 500), ("Furniture", 1000)],
+        "region": [("Central", -26.67), ("East", -7.86), ("West", 32.5), ("South", 40)],
+        "ship_mode": [("Standard", -5.79), ("Express", -1.25)],
+    }
+    east = _by(breakdowns.approx_region_analysis(ten), "region")["East"]
+    assert (east["sales"], east["profit"]) == (700, -55)
+    assert [v for k, v in east.items() if k.endswith(("orders", "customers"))] == [3, 2]
+
+
+def test_order_totals_shares_and_flags(ten):
+    totals = {r.order_id: r.order_sales for r in breakdowns.order_totals(ten).collect()}
+    assert totals == {"O1": 300, "O2": 400, "O3": 50, "O4": 300, "O5": 600, "O6": 100, "O7": 0}
+    margins = [r.line_margin_pct for r in prepare.line_margin_nullable(ten).orderBy("row_id").collect()]
+    assert margins == [25, 40, -20, 40, 10, -30, -10, 40, 40, None]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -55,7 +57,8 @@ def test_model_matches_numpy_least_squares(spark, folder):
     assert base["sales"] == pytest.approx(lin_coef[1], rel=1e-6)
 
 
-def test_planted_polynomial_is_recovered(spark):
+def _planted_lines(spark):
+    """Lines whose profit is exactly 5 + 0.3 sales - 1.2 sales * discount + 2 quantity."""
     rows = []
     rid = 0
     for s in (10.0, 55.0, 120.0, 300.0, 800.0):
@@ -65,9 +68,13 @@ def test_planted_polynomial_is_recovered(spark):
                     rid += 1
                     profit = 5 + 0.3 * s - 1.2 * s * d + 2 * q
                     rows.append((rid, f"O{rid}", f"P{order}", s, q, d, profit))
-    lines = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, "row_id long, order_id string, product_name string, sales double, quantity long, "
               "discount double, profit double")
+
+
+def test_planted_polynomial_is_recovered(spark):
+    lines = _planted_lines(spark)
     fitted = model.fit_profit_model(lines)
     assert fitted.intercept == pytest.approx(5, abs=1e-6)
     expect = {"sales": 0.3, "sales_discount": -1.2, "quantity": 2.0}
@@ -77,6 +84,28 @@ def test_planted_polynomial_is_recovered(spark):
     assert r2 == pytest.approx(1.0, abs=1e-9)
 
 
+def test_planted_coefficients_effects_and_prices(spark):
+    lines = _planted_lines(spark)
+    top = model.model_coefficients(lines, n=3).collect()
+    assert [(r["rank"], r.feature) for r in top] == [(1, "quantity"), (2, "sales_discount"), (3, "sales")]
+    assert [r.coefficient for r in top] == pytest.approx([2, -1.2, 0.3], abs=1e-6)
+    effects = {r.feature: r for r in model.coefficient_effects(lines).collect()}
+    assert len(effects) == 9
+    assert (effects["quantity"].direction, effects["sales_discount"].direction) == ("increases", "decreases")
+    assert effects["sales_discount"].magnitude == pytest.approx(1.2, abs=1e-6)
+    prices = model.what_if_scenarios(lines).where("sales = 100 AND quantity = 2 AND discount IN (0, 0.5)")
+    got = {r.discount: r for r in prices.collect()}
+    # 5 + 30 + 4, and 60 less at half price.
+    assert (got[0.0].predicted_profit, got[0.5].predicted_profit) == pytest.approx((39, -21), abs=1e-5)
+    assert (got[0.0].verdict, got[0.5].verdict) == ("PROFITABLE", "LOSS-MAKING")
+
+
+def test_split_follows_the_digest(spark):
+    for r in _planted_lines(spark).join(model.train_test_split(_planted_lines(spark)), "row_id").collect():
+        digest = hashlib.md5(f"42|{r.order_id}|{r.product_name}|{r.quantity}".encode()).hexdigest()
+        assert r.split == ("test" if int(digest[:8], 16) % 100 < 20 else "train")
+
+
 def test_empty_split_fails_clearly(spark):
     lines = spark.createDataFrame(
         [(1, "O1", "P", float("nan"), 1, 0.1, 2.0)],
