@@ -83,3 +83,8 @@ def test_selections_do_not_shuffle_single_lines(spark, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     by_cell = [i for i, line in enumerate(plan) if re.search(r"hashpartitioning\((?=.*region#)(?=.*category#)", line)]
     assert by_cell and all("HashAggregate" in plan[i + 1] for i in by_cell)
+
+
+@pytest.mark.parametrize("job", [jobs.ranked_breakdowns, jobs.dimension_values], ids=lambda j: j.__name__)
+def test_lines_are_read_once(spark, job):
+    assert _plan(job(spark, tables_dir("sf0.001"))).count("FileScan parquet") == 1
