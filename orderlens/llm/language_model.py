@@ -2,273 +2,205 @@
 
 Smoothed n-grams form a weighted automaton. A state remembers the last words; an arc for a
 next word leads to a new state and has a weight; where a state lacks an arc for a word, its
-failure arc leads to the state with a shorter memory, at a cost. A text is read once from
-left to right, carrying the state along and summing weights.
-
-The vocabulary grows with the corpus, so no task holds it all. Texts are read in blocks of a
-few megabytes. Each block lists its distinct words, a shuffle brings the counts of equal
-words together, and every block gets back the figures of its own words only. Memory of
-earlier words is kept for n-grams that make up at least a fixed share of all tokens; that
-bounds the automaton, whatever the corpus.
+failure arc leads to the state with a shorter memory, at a cost. A text's score is the sum of
+weights along its path.
+
+Every n-gram of the training texts is counted, however rare, so the automaton grows with the
+corpus and no task holds it all. Texts are read in blocks of a few megabytes. Each block lists
+its distinct n-grams, a shuffle by ranges of their hashes adds up the counts of all blocks, and
+every block gets back the counts of its own n-grams: the part of the automaton its texts pass.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+import xxhash
+from pyspark.sql import DataFrame, functions as F
 
 from orderlens.llm.common import id_and_text, saved, slices, word_array
 
 BLOCK_BYTES = 8_000_000
-ORDER = 3
-# Least share of all tokens of an n-gram that gets a state or an arc: at most 1 / MIN_SHARE per length.
-MIN_SHARE = 2e-6
+# How often a state must have been seen to weigh as much as the state its failure arc leads to,
+# for states that remember one word, two words, and so on.
+PRIORS = (1000.0, 5.0)
 DISCOUNT = 0.75
-END = 1  # number of the end of a text; 0 is any word that isn't frequent
+LEAST_RANGES = 512
+RANGE_NGRAMS = 8_000_000
+END = xxhash.xxh64_intdigest(b"") | 1  # stands for the end of a text
 
 
-class Automaton(NamedTuple):
-    """Arcs and failure arcs. State 0 remembers nothing.
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers, byte by byte of their place value: most are small."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), codec="zstd", asbytes=True)
 
-    ``arcs`` maps ``state * size + word`` to the next state and a weight, the log10 by which
-    the word is more likely here than on its own. ``failure`` and ``failure_weight`` have an
-    entry per state, as does ``all_weight``, the cost of forgetting everything.
-    """
 
-    size: int
-    arcs: dict[int, tuple[int, float]]
-    failure: list[int]
-    failure_weight: list[float]
-    all_weight: list[float]
+def unpack(packed: bytes, count: int, kind: type) -> np.ndarray:
+    """Undo ``pack`` for ``count`` numbers of a NumPy type."""
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, width * count, codec="zstd"), np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
-def build(size: int, counts: np.ndarray, single: np.ndarray, ngrams: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """Turn n-gram counts into an automaton, by Witten-Bell smoothing.
-
-    ``counts`` and ``single`` have the count and log10 probability of each frequent word on its
-    own; ``ngrams`` the n-grams of two, three and more words as numbers in base ``size``, sorted,
-    with their counts. N-grams too rare to be listed count as evidence for the failure arc.
-    """
-    arcs, failure, failure_weight, all_weight = {}, [0], [0.0], [0.0]
-    state_of = {(): 0}
-    totals = {(word,): float(n) for word, n in enumerate(counts.tolist())}
-    likely = {(word,): 10.0 ** p for word, p in enumerate(single.tolist())}
-    for length, (grams, found) in enumerate(ngrams, start=2):
-        words = np.stack([grams // size ** k % size for k in reversed(range(length))], axis=1)
-        following: dict[tuple, list] = {}
-        for gram, n in zip(map(tuple, words.tolist()), found.tolist()):
-            following.setdefault(gram[:-1], []).append((gram, n))
-            totals[gram] = float(n)
-        for context, grams_here in following.items():
-            listed, kinds = sum(n for _, n in grams_here), len(grams_here)
-            whole = max(totals[context], listed)
-            back = (whole - listed + kinds) / (whole + kinds)
-            state_of[context] = state = len(failure)
-            shorter = state_of.get(context[1:], 0)
-            failure.append(shorter)
-            failure_weight.append(float(np.log10(back)))
-            all_weight.append(failure_weight[-1] + all_weight[shorter])
-            for gram, n in grams_here:
-                likely[gram] = n / (whole + kinds) + back * likely[gram[1:]]
-    longest = len(ngrams)
-
-    def state_after(gram: tuple) -> int:
-        memory = gram[-longest:] if longest else ()
-        while memory not in state_of:
-            memory = memory[1:]
-        return state_of[memory]
-
-    for gram, p in likely.items():
-        context = state_of[gram[:-1]]
-        arcs[context * size + gram[-1]] = (state_after(gram), float(np.log10(p) - single[gram[-1]]) if context else 0.0)
-    return Automaton(size, arcs, failure, failure_weight, all_weight)
-
-
-def traverse(words: list[int], model: Automaton) -> float:
-    """Sum of weights along the path of a text."""
-    size, arcs, failure, failure_weight, all_weight = model
-    total, state = 0.0, 0
-    for word in words:
-        if not word:
-            total += all_weight[state]
-            state = 0
-            continue
-        arc = arcs.get(state * size + word)
-        while arc is None:
-            total += failure_weight[state]
-            state = failure[state]
-            arc = arcs.get(state * size + word)
-        state = arc[0]
-        total += arc[1]
-    return total
-
-
-BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, words binary, code int, word binary, n long"
-
-
-def pack(codes: np.ndarray) -> bytes:
-    """Compress word numbers, byte by byte of their place value: common words have small ones."""
-    return pa.compress(np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
-
-
-def unpack(packed: bytes, count: int) -> np.ndarray:
-    """Undo ``pack``."""
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, codec="zstd"), np.uint8).reshape(4, count)
-    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
+BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, words binary, hashes binary, learned long"
 
 
 def _read_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as numbers of their words within a block, and the distinct words of every block.
+    """One row per block: its documents, the numbers of all their words, and the hash of each distinct word.
 
-    A block has one row with its documents (ids, whether held out, numbers of words, and all
-    words packed), and one row per distinct word with its ``code``, ``word`` and ``n``, the number
-    of times the block's training texts use it. Block numbers are random; the table is saved
-    at once, so all later steps see the same ones.
+    ``learned`` counts the tokens of the training texts. Block numbers are random; the table is
+    saved at once, so all later steps see the same ones.
     """
-    schema = pa.schema([
-        ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int32())),
-        ("words", pa.binary()), ("code", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
-
     def read(batches):
         for batch in batches:
             for part in slices(batch, limit=BLOCK_BYTES):
-                block = uuid.uuid4().int >> 65
                 split = [word_array(piece.column("text"), lower=True) for piece in slices(part)]
-                encoded = pa.chunked_array([words for words, _ in split], pa.large_binary()).dictionary_encode().unify_dictionaries()
-                codes = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in encoded.chunks])
-                distinct = encoded.chunk(0).dictionary.cast(pa.binary())
-                common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+                encoded = pa.concat_arrays([words for words, _ in split]).dictionary_encode()
+                codes, distinct = encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_pylist()), np.uint64, len(distinct)) | np.uint64(1)
+                common = np.lexsort((hashes, -np.bincount(codes, minlength=len(distinct))))  # sorted hashes take less space
                 rank = np.empty(len(common), dtype=np.int32)
                 rank[common] = np.arange(len(common))
-                codes = rank[codes]
                 sizes = np.concatenate([np.diff(bounds) for _, bounds in split]).astype(np.int32)
-                learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), sizes)
-                n = np.bincount(codes[learned], minlength=len(distinct))
+                learned = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), values)
-                texts = [pa.array([block]), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(sizes)),
-                         pa.array([pack(codes)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(texts + [pa.nulls(1, f.type) for f in list(schema)[5:]], schema=schema)
-                words = [pa.array(np.arange(len(common), dtype=np.int32)), distinct.take(pa.array(common)), pa.array(n.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(common), block)), *[
-                    pa.nulls(len(common), f.type) for f in list(schema)[1:5]], *words], schema=schema)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([uuid.uuid4().int >> 65]), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(sizes)),
+                     pa.array([pack(rank[codes])], pa.binary()),
+                     pa.array([pack(np.diff(hashes[common], prepend=np.uint64(0)))], pa.binary()), pa.array([int((sizes[learned] + 1).sum())])],
+                    names=["block", "doc_id", "held_out", "sizes", "words", "hashes", "learned"])
 
     return saved(docs.mapInArrow(read, BLOCKS), "language-model")
 
 
-def _count_ngrams(texts: DataFrame, size: int, length: int, known: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams of the training texts, sorted, with their counts: at most ``1 / MIN_SHARE``.
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers one to one."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
-    Only n-grams whose parts of one word less are in ``known`` can be frequent enough.
+
+def hash_ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """Hashes of the n-grams of one to ``order`` words that end at each word; only those of single words are odd.
+
+    An n-gram that would reach back beyond the start of its text is replaced by the next shorter one.
     """
-    parts = texts.sparkSession.sparkContext.broadcast(known)
+    grams, reach = [words], np.ones(len(words), dtype=bool)
+    for length in range(2, order + 1):
+        reach[length - 2:length - 1] = False
+        reach[length - 1:] &= words[:len(words) - length + 1] != np.uint64(END)
+        longer = grams[-1].copy()
+        longer[1:] = _mix(_mix(grams[-1][:-1] + np.uint64(length)) + words[1:]) & ~np.uint64(1)
+        grams.append(np.where(reach, longer, grams[-1]))
+    return grams
+
+
+def _block_ngrams(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct n-gram hashes of a block, the place of each token's n-grams among them (a row per length), and the texts' sizes."""
+    sizes = np.array(row["sizes"], dtype=np.int64)
+    codes = unpack(row["words"], int(sizes.sum()), np.int32)
+    hashes = np.cumsum(unpack(row["hashes"], int(codes.max(initial=-1)) + 1, np.uint64), dtype=np.uint64)
+    words = np.insert(hashes[codes], np.cumsum(sizes), np.uint64(END))
+    grams, places = np.unique(np.concatenate(hash_ngrams(words, order)), return_inverse=True)
+    return grams, places.reshape(order, -1), sizes + 1
 
-    def listed(grams: np.ndarray) -> np.ndarray:
-        if not len(parts.value):
-            return np.zeros(len(grams), bool)
-        return parts.value[np.minimum(np.searchsorted(parts.value, grams), len(parts.value) - 1)] == grams
 
-    def count(batches):
+def _count_ngrams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+    """How often the training texts of all blocks have each n-gram of each block.
+
+    A row has the counts (``totals``, packed) of a block's n-grams whose hashes are in one range,
+    in the order of the hashes. ``kinds`` adds up to the number of distinct words in training texts.
+    """
+    shift = np.uint64(64 - (ranges - 1).bit_length())
+
+    def list_ngrams(batches):
         for batch in batches:
-            for part in slices(batch, "frequent"):
-                packed = part.column("frequent")
-                words = np.concatenate([np.frombuffer(t.as_py(), np.int32) for t in packed]).astype(np.int64)
-                head = _windows(words, size, length - 1)
-                first, last = head[:-1], head[1:]
-                inside = _windows((words == END).astype(np.int64), 2, length)[:len(first)] < 2  # an end comes last only
-                keep = inside & (first > 0) & listed(first) & listed(last)
-                grams, n = np.unique((first * size + words[length - 1:])[keep], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))], names=["gram", "n"])
-
-    found = texts.where("not held_out").select("frequent").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("gram").toArrow()
-    return found["gram"].to_numpy(), found["n"].to_numpy()
-
-
-def _windows(words: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Every run of ``length`` words as one number in base ``size``."""
-    count = max(len(words) - length + 1, 0)
-    gram = np.zeros(count, dtype=np.int64)
-    for k in range(length):
-        gram = gram * size + words[k:k + count]
-    return gram
-
-
-def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) -> DataFrame:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                grams, places, sizes = _block_ngrams(row, order)
+                learned = np.repeat(~np.array(row["held_out"], dtype=bool), sizes)
+                n = np.zeros(len(grams), dtype=np.int32)
+                before = np.zeros(places.shape[1], dtype=np.int64) - 1
+                for place in places:  # a shorter n-gram that stands for a longer one counts once
+                    n += np.bincount(place[learned & (place != before)], minlength=len(grams)).astype(np.int32)
+                    before = place
+                edges = np.searchsorted(grams >> shift, np.arange(ranges + 1, dtype=np.uint64))
+                some = np.flatnonzero(np.diff(edges))
+                cut = [slice(edges[r], edges[r + 1]) for r in some]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(some), pa.array(np.full(len(some), row["block"])), pa.array(np.diff(edges)[some].astype(np.int32)),
+                     pa.array([pack(np.diff(grams[c], prepend=np.uint64(0))) for c in cut], pa.binary()),
+                     pa.array([pack(n[c]) for c in cut], pa.binary())], names=["range", "block", "size", "grams", "n"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        sizes = group["size"].to_pylist()
+        grams = np.concatenate([np.cumsum(unpack(g.as_py(), size, np.uint64), dtype=np.uint64) for g, size in zip(group["grams"], sizes)])
+        n = np.concatenate([unpack(c.as_py(), size, np.int32) for c, size in zip(group["n"], sizes)])
+        distinct, place = np.unique(grams, return_inverse=True)
+        totals = np.bincount(place, weights=n).astype(np.int64)
+        kinds = np.zeros(len(sizes), dtype=np.int64)
+        kinds[0] = np.count_nonzero(totals[(distinct & np.uint64(1)) == 1])
+        edges = np.cumsum([0, *sizes])
+        return pa.table({"block": group["block"], "range": group["range"], "size": group["size"], "kinds": kinds,
+                         "totals": pa.array([pack(totals[place[i:j]]) for i, j in zip(edges, edges[1:])], pa.binary())})
+
+    listed = blocks.select("block", "held_out", "sizes", "words", "hashes").mapInArrow(
+        list_ngrams, "range long, block long, size int, grams binary, n binary")
+    return saved(listed.groupBy("range").applyInArrow(add_up, "block long, range long, size int, kinds long, totals binary"), "language-model")
+
+
+def path_probabilities(single: np.ndarray, totals: np.ndarray, priors: tuple[float, ...]) -> np.ndarray:
+    """Probability of each word after the words before it.
+
+    ``single`` has the probability of each word on its own, ``totals`` a row per length with the
+    counts of the n-grams that end at each word, or -1 where the text has too few words. A word
+    that a state has no arc for only has the share of the failure arc.
+    """
+    likely = single
+    for prior, before, here in zip(priors, totals, totals[1:]):
+        seen = np.concatenate([[0], before[:-1]])
+        likely = np.where(here < 0, likely, (here + prior * likely) / (seen + prior))
+    return likely
+
+
+def score(docs: DataFrame, priors: tuple[float, ...] = PRIORS) -> DataFrame:
     """Score every whole text; learn from those whose ``held_out`` is false.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``. A to Z are lower-cased; tokens are the
     words and one end per text, and all words that no training text has count as one unknown
-    word. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training
-    texts have), ``train_tokens``, ``base_score`` (log10 probability under single words with
-    half a count added) and ``score`` (under the automaton). Null counts as empty: a lone end.
-    Repeated rows are each scored and learned from.
+    word. States remember as many words as there are ``priors``. Returns ``doc_id``,
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``,
+    ``base_score`` (log10 probability under single words with half a count added) and ``score``
+    (under the automaton). Null counts as empty: a lone end. Repeated rows are each scored and
+    learned from. N-grams are told apart by 63 bits of their hashes.
     """
-    spark = docs.sparkSession
+    order = len(priors) + 1
     texts = id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = _read_blocks(texts)
-    ends = blocks.agg(F.sum(F.when(F.col("held_out").isNotNull(), F.size(F.filter("held_out", lambda h: ~h))))).first()[0] or 0
-    tokens = ends + (blocks.agg(F.sum("n")).first()[0] or 0)
-    least = max(2.0, tokens * min_share)
-
-    # One shuffle brings equal words together; each block's row then has the count of all blocks.
-    same = Window.partitionBy("word").orderBy("home")
-    total = F.sum("n").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    words = saved(blocks.where("word is not null").select(F.col("block").alias("home"), "code", "word", "n").select(
-        "home", "code", total.alias("total"), (F.row_number().over(same) == 1).alias("first"),
-        F.when(total >= least, F.col("word")).alias("word")), "language-model")
-    kinds = words.where("first and total > 0").count() + (ends > 0)
-    base_total = tokens + 0.5 * (kinds + 1)
-
-    def single(n):  # log10 probability of a word, or of the unknown word, on its own
-        return np.log10(np.where(n > 0, n - DISCOUNT, DISCOUNT * kinds + 1) / (tokens + 1))
-
-    frequent = words.where("first and word is not null").select("word", F.col("total").alias("n")).orderBy(
-        F.desc("n"), "word").toArrow()  # at most 1 / min_share
-    size = len(frequent) + END + 1
-    numbered = spark.createDataFrame(frequent.select(["word"]).append_column(
-        "number", pa.array(np.arange(END + 1, size, dtype=np.int32))), "word binary, number int")
-    answers = words.join(numbered, "word", "left").select("home", "code", "total", F.coalesce("number", F.lit(0)).alias("number"))
-
-    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        code, total = answers["code"].to_numpy(), answers["total"].to_numpy()
-        values, number = np.zeros((len(code), 3)), np.zeros(len(code), dtype=np.int32)
-        values[code] = np.stack([total > 0, np.log10((total + 0.5) / base_total), single(total)], axis=1)
-        number[code] = answers["number"].to_numpy()
-        end = np.array([ends > 0, np.log10((ends + 0.5) / base_total), single(np.int64(ends))])
-        sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        codes = unpack(texts["words"][0].as_py(), int(edges[-1]))
-        sums = np.array([values[codes[i:j]].sum(axis=0) for i, j in zip(edges, edges[1:])]).reshape(-1, 3) + end
-        ended = np.insert(number[codes], edges[1:], END).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(sizes), [
-            None, pa.py_buffer((4 * (edges + np.arange(len(edges)))).astype(np.int32)), pa.py_buffer(ended)])
-        return pa.table({"doc_id": texts["doc_id"].combine_chunks().flatten(), "held_out": texts["held_out"].combine_chunks().flatten(),
-                         "n_tokens": (sizes + 1).astype(np.int64), "n_known": sums[:, 0].round().astype(np.int64),
-                         "base_score": sums[:, 1], "single": sums[:, 2], "frequent": packed})
-
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, single double, frequent binary"
-    coded = blocks.where("words is not null").select("block", "doc_id", "held_out", "sizes", "words")
-    looked_up = saved(coded.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(add_up, schema), "language-model")
-
-    n = np.concatenate([[0, ends], frequent["n"].to_numpy()]).astype(np.int64)
-    ngrams, known = [], np.arange(END, size)
-    for length in range(2, order + 1):
-        ngrams.append(_count_ngrams(looked_up, size, length, known, least))
-        known = ngrams[-1][0]
-    model = spark.sparkContext.broadcast(build(size, n, single(n), ngrams))
-
-    def finish(batches):
-        for batch in batches:
-            extra = [traverse(np.frombuffer(text.as_py(), np.int32).tolist(), model.value) for text in batch.column("frequent")]
-            scores = batch.column("single").to_numpy() + np.array(extra, dtype=float)
-            columns = [batch.column(name) for name in ("doc_id", "held_out", "n_tokens", "n_known")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(np.full(len(batch), tokens, dtype=np.int64)), batch.column("base_score"), pa.array(scores)],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return looked_up.mapInArrow(finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                        "base_score double, score double")
+    tokens, most = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum(
+        F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size + 1)), F.lit(0))).first()
+    ranges = 1 << (max(LEAST_RANGES, order * most // RANGE_NGRAMS) - 1).bit_length()
+    counts = _count_ngrams(blocks, order, ranges)
+    kinds = counts.agg(F.sum("kinds")).first()[0] or 0
+
+    def add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        _, places, sizes = _block_ngrams(row, order)
+        counts = counts.sort_by("range")
+        n = np.concatenate([unpack(t.as_py(), size, np.int64) for t, size in zip(counts["totals"], counts["size"].to_pylist())])
+        totals = n[places]
+        totals[1:][places[1:] == places[:-1]] = -1
+        total = totals[0]
+        single = np.where(total > 0, total - DISCOUNT, DISCOUNT * kinds + 1) / (tokens + 1)
+        starts = np.cumsum(sizes) - sizes
+        add = lambda values: np.add.reduceat(values, starts)
+        return pa.table({
+            "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": row["held_out"], "n_tokens": sizes,
+            "n_known": add((total > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), tokens, dtype=np.int64),
+            "base_score": add(np.log10((total + 0.5) / (tokens + 0.5 * (kinds + 1)))),
+            "score": add(np.log10(path_probabilities(single, totals, priors)))})
+
+    return blocks.drop("learned").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -151,22 +151,41 @@ def test_language_model_against_plain_counts(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert rows[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in words))
     assert language_model.score(docs.limit(0)).count() == 0
+    assert [r.n_tokens for r in language_model.score(docs.where("text is null or text = ''")).collect()] == [1, 1]
+
+
+def test_scores_use_every_word_sequence(spark):
+    """Scores against plain dictionaries of all sequences, also of those that occur once."""
+    texts = [prose(i, 50) for i in range(30)] + ["", None, "the unheard of river", "once upon the river stone", "once upon the river stone"]
+    docs = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    tokens = [(t or "").lower().split() + [None] for t in texts]
+    seen = [Counter(tuple(t[i:i + n]) for d, t in enumerate(tokens) if d % 5 != 1 for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total, kinds = sum(seen[0].values()), len(seen[0])
+
+    def likely(gram):
+        n = seen[len(gram) - 1][gram]
+        if len(gram) == 1:
+            return (n - language_model.DISCOUNT if n else language_model.DISCOUNT * kinds + 1) / (total + 1)
+        prior = language_model.PRIORS[len(gram) - 2]
+        return (n + prior * likely(gram[1:])) / (seen[len(gram) - 2][gram[:-1]] + prior)
+
+    for row in language_model.score(docs).collect():
+        words = tokens[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(likely(tuple(words[max(0, i - 2):i + 1]))) for i in range(len(words))))
 
 
 def test_automaton_is_a_probability():
     """From every state, the probabilities of all next words add up to one."""
     rng = np.random.default_rng(1)
-    size, text = 6, rng.integers(1, 6, 400)
-    counts = np.bincount(text, minlength=size) + np.array([1, 0, 0, 0, 0, 0])
-    single = np.log10(counts / counts.sum())
-    ngrams = []
-    for n in (2, 3):
-        grams, found = np.unique(language_model._windows(text, size, n), return_counts=True)
-        ngrams.append((grams[found > 1], found[found > 1]))
-    model = language_model.build(size, counts, single, ngrams)
+    size, text = 6, [*rng.integers(1, 6, 400).tolist(), 0]  # 0 ends the text
+    seen = Counter(tuple(text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
+    single = np.array([seen[w,] for w in range(size)]) / len(text)
     for before in itertools.product(range(1, size), repeat=2):
-        start = language_model.traverse(list(before), model)
-        total = sum(10 ** (language_model.traverse([*before, w], model) - start + single[w]) for w in range(size))
+        total = 0
+        for word in range(size):
+            path = [*before, word]
+            counts = np.array([[seen[tuple(path[i - n + 1:i + 1])] if i >= n - 1 else -1 for i in range(3)] for n in (1, 2, 3)])
+            total += language_model.path_probabilities(single[path], counts, (4.0, 2.0))[-1]
         assert total == pytest.approx(1, abs=1e-9)
 
 
