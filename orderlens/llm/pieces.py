@@ -278,7 +278,7 @@ def encode_texts(texts: pa.Array, vocab: Vocabulary, n: int = N_BEST) -> list[li
 
 def decode_pieces(ids, vocab: Vocabulary) -> str:
     """The text that was encoded; any segmentation gives it back exactly."""
-    return b"".join(vocab.texts[i] for i in ids)[1:].decode("utf-8", "replace")
+    return b"".join(map(vocab.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def _model(docs: DataFrame, model_file: str | None):
@@ -286,14 +286,15 @@ def _model(docs: DataFrame, model_file: str | None):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, n: int = N_BEST, model_file: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, n: int = N_BEST, model_file: str | None = None, decoded: bool = False) -> DataFrame:
     """The ``n`` best segmentations of every whole text.
 
     Returns ``doc_id``, ``rank`` (1 is the best), ``score`` (sum of the pieces' log
     probabilities), ``n_pieces`` and ``pieces``. Of equal scores the longer last piece comes
     first. Null and empty texts have one segmentation without pieces; texts with fewer than
     ``n`` segmentations return all of them. ``model_file`` is by default the 32k-piece one in
-    the folder named by ``TOKENIZER_DIR``. Other columns are ignored.
+    the folder named by ``TOKENIZER_DIR``. Other columns are ignored. With ``decoded``, a column
+    ``text`` has what the pieces of each row decode to.
     """
     model = _model(docs, model_file)
 
@@ -306,14 +307,15 @@ def encode(docs: DataFrame, n: int = N_BEST, model_file: str | None = None) -> D
                 sizes = np.array([len(pieces) for _, pieces in ways], dtype=np.int32)
                 pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                                   pa.array(np.concatenate([pieces for _, pieces in ways]), pa.int32()))
+                texts = [pa.array([decode_pieces(ids.tolist(), vocab) for _, ids in ways], pa.string())] if decoded else []
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(text) for text in found]))),
                      pa.array([rank for text in found for rank in range(1, len(text) + 1)], pa.int32()),
-                     pa.array([score for score, _ in ways], pa.float64()), pa.array(sizes), pieces],
-                    names=["doc_id", "rank", "score", "n_pieces", "pieces"])
+                     pa.array([score for score, _ in ways], pa.float64()), pa.array(sizes), pieces, *texts],
+                    names=["doc_id", "rank", "score", "n_pieces", "pieces", "text"][:5 + len(texts)])
 
     return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInArrow(
-        compute, "doc_id long, rank int, score double, n_pieces int, pieces array<int>")
+        compute, "doc_id long, rank int, score double, n_pieces int, pieces array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -77,5 +77,5 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentations of every document into pieces."""
-    return pieces.encode(table(spark, folder, "documents"))
+    """The best segmentations of every document into pieces, and the text that each decodes to."""
+    return pieces.encode(table(spark, folder, "documents"), decoded=True)

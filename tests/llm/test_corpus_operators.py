@@ -18,8 +18,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from orderlens.llm import (components, language_id, language_model, line_quality, personal_data, pieces, secret_scan, simhash,
-                           source_mix, token_counts, vector_dedup)
+from orderlens.llm import (components, language_id, language_model, line_quality, personal_data, pieces, queries, secret_scan,
+                           simhash, source_mix, token_counts, vector_dedup)
 
 WORDS = "the of and river stone window morning paper garden bridge yellow winter music letter kitchen".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, bits long, word string"
@@ -276,6 +276,14 @@ def test_pieces_decode_to_the_same_text(spark):
     assert all(r.text == (texts[r.doc_id] or "") for r in decoded)
 
 
+def test_segmented_documents_come_with_their_decoded_text(spark, tmp_path):
+    texts = ["", None, "a  b\n\n c", "漢字 é ", prose(1)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.piece_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(texts))) and any(r.rank == 2 for r in rows)
+    assert all(r.text == (texts[r.doc_id] or "") for r in rows)
+
+
 def test_targets_refill_until_no_source_is_above(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, "d": 0, "é": 40, None: 300}
     rows = [(s, f"+{s}" if s else "-", n) for s, n in sizes.items()]
