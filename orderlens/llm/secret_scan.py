@@ -93,7 +93,8 @@ def log_ratio(value: Column, model: list[float]) -> Column:
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Secrets that known patterns find, and ordinary words of eight characters or more.
 
-    Words come from the ``documents`` rows that sort first by the hash of their id, secrets
+    Hexadecimal secrets are left out: a pattern finds them all, and with their many digits the
+    model would take a secret of letters for a word. Words come from the ``documents`` rows that sort first by the hash of their id, secrets
     from as many rows in which a pattern matches.
     """
     texts = id_and_text(docs)
@@ -110,7 +111,7 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     words = some(texts).select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("value"),
                                F.lit(False).alias("is_secret")).where(
         (F.length("value") >= 8) & ~F.col("value").rlike(r"[0-9]{2}"))
-    return secrets.where("value is not null").unionByName(words)
+    return secrets.where("value is not null and not value rlike '^[0-9a-f]+$'").unionByName(words)
 
 
 def find_secrets(docs: DataFrame, model: list[float], *more: str) -> DataFrame:
@@ -123,7 +124,7 @@ def find_secrets(docs: DataFrame, model: list[float], *more: str) -> DataFrame:
     """
     def random(value: Column) -> Column:
         ratio = log_ratio(value, model)
-        return value.rlike("[0-9]") & (ratio >= F.greatest(F.lit(MIN_LOG_RATIO), MIN_PER_CHARACTER * F.length(value)))
+        return ratio >= F.greatest(F.lit(MIN_LOG_RATIO), MIN_PER_CHARACTER * F.length(value))
 
     known = F.array_sort(F.concat(*[_spans(i, *pattern) for i, pattern in enumerate(PATTERNS)]))
     scanned = id_and_text(docs, *more).withColumn("known", known).withColumn(

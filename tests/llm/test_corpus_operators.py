@@ -341,3 +341,20 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert clean[62].text == "é key [secret] here" and clean[62].n_chars == 19
     assert clean[60].text is None and clean[66].text == odd[6]
     assert secret_scan.train(docs.selectExpr("word value", "true is_secret").limit(0)) == [0.0] * secret_scan.STATES ** 2
+
+
+def test_secrets_of_letters_only(spark):
+    # All credentials are made up for this test.
+    rng = random.Random(9)
+    pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    german = """Donaudampfschifffahrt Rechtsschutzversicherung Geschwindigkeitsbegrenzung Bundesausbildungsgesetz
+        Wahrscheinlichkeitsrechnung Krankenversicherungsbeitrag Verantwortungsbewusstsein Unternehmensberatung""".split()
+    unseen = ["Versicherungsgesellschaft", "Rechnungsbegrenzung", "Krankenversicherung"]
+    texts = [f"{prose(i, 20, german)} password: {pick(letters + '0123456789', 24)} {pick('0123456789abcdef', 32)}" for i in range(60)]
+    docs = documents(spark, texts + [f"app {pick(letters, 20)} end" for _ in range(10)] + unseen)
+    model = secret_scan.train(secret_scan.labelled_samples(docs.where("doc_id < 60")))
+    found = {r.doc_id: r.found for r in secret_scan.find_secrets(docs, model).select(
+        "doc_id", secret_scan.spans_text("found").alias("found")).collect()}
+    assert [found[i] for i in range(60, 70)] == ["random:4:24"] * 10
+    assert [found[i] for i in range(70, 73)] == [""] * 3 and not any("random" in found[i] for i in range(60))
