@@ -3,8 +3,9 @@
 A text becomes a vector of character n-gram frequencies, weighted down for n-grams that
 occur in most texts (TF-IDF) and scaled to length one. Each language has several centroids,
 found by clustering its sample texts, because prose, lists and short notes of one language
-look different. The centroid with the highest cosine names the language; a text that is
-further from it than nearly all sample texts are is rejected.
+look different. The centroid with the highest cosine names the language. A text is rejected when
+its cosine is below half of what nearly all sample texts of that language reach with centroids
+that weren't fitted on them, allowing for its length.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from orderlens.llm.common import id_and_text, lower_ascii, saved, slices, text_b
 DIMENSIONS = 4096
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 400
-REJECT_SHARE = 0.2
+REJECT_SHARE = 0.5
+LONE_LEAST = 0.2  # for a language with a single sample text
 SHORT = 200
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -61,6 +63,12 @@ def vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-12)
 
 
+def length_share(counts: np.ndarray) -> np.ndarray:
+    """Share of a long text's cosine that a text reaches: it grows with the root of the distinct n-grams."""
+    distinct = (counts > 0).sum(axis=1)
+    return np.sqrt(distinct / (distinct + SHORT))
+
+
 def cluster(points: np.ndarray, k: int = CENTROIDS, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means from far-apart starting points: centroids, and each point's cosine with its own."""
     chosen = [0]
@@ -96,8 +104,14 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     weights = np.log((1 + seen["n"].sum()) / (1 + np.sum(np.stack(seen["found"]), axis=0))) + 0.1
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        found, cosine = cluster(vectors(ngram_counts(pa.array(group["text"], pa.string())), weights))
-        least = REJECT_SHARE * float(np.quantile(cosine, 0.01))
+        counts = ngram_counts(pa.array(group.sort_values("doc_id")["text"], pa.string()))
+        points = vectors(counts, weights)
+        found, _ = cluster(points)
+        least = LONE_LEAST
+        if len(points) > 1:
+            half, _ = cluster(points[::2])
+            unseen = (points[1::2] @ half.T).max(axis=1) / np.maximum(length_share(counts[1::2]), 1e-12)
+            least = REJECT_SHARE * float(np.quantile(unseen, 0.01))
         return pd.DataFrame({"lang": group["lang"].iloc[0], "least": least, "centroid": list(found)})
 
     fitted = sample.groupBy("lang").applyInPandas(
@@ -127,8 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
                     names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
                     least = model.least[best] if len(model.least) else np.ones(len(some))
-                    distinct = (counts > 0).sum(axis=1)  # the cosine of a short text grows with the root of this
-                    least = least * np.sqrt(distinct / (distinct + SHORT))
+                    least = least * length_share(counts)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("doc_id").slice(start, 512), pa.array(names, pa.string()), pa.array(score),
                          pa.array(~known | (score < least))], names=["doc_id", "lang_pred", "score", "rejected"])

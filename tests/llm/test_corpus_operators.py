@@ -231,6 +231,18 @@ def test_language_of_held_out_texts(spark):
     assert language_id.identify(docs, language_id.train(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_long_texts_in_unlearned_languages_are_rejected(spark):
+    german = "der und die nicht mit einer Straße Wasser über können schreiben Fenster Brücke".split()
+    spanish = "el perro come carne todos los días porque quiere jugar mañana con nosotros".split()
+    russian = "река камень окно утро бумага сад мост музыка письмо кухня зима".split()
+    # One unlearned language is made up: it shares half of its words with a learned one.
+    texts = [prose(i, 300, german if i % 2 else WORDS) for i in range(60)] + [prose(i, 600, spanish + german) for i in range(5)] + [
+        prose(i, 600, russian) for i in range(5)]
+    docs = documents(spark, texts, ["de" if i % 2 else "en" for i in range(60)] + [None] * 10)
+    rows = {r.doc_id: r for r in language_id.identify(docs, language_id.train(docs.where("doc_id < 40"))).collect()}
+    assert [i for i in range(70) if rows[i].rejected] == list(range(60, 70)), [(i, rows[i].score) for i in range(55, 70)]
+
+
 def test_vector_links_against_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 16))
