@@ -73,12 +73,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def word_array(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
-    """All words of an array of texts, and the number of the first word of each text."""
+def word_array(texts: pa.Array, lower: bool = False, members: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """All words of an array of texts, and the number of the first word of each text.
+
+    ``members`` tells for each of the 256 bytes whether words have it; by default all but white space.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = lower_ascii(data)
-    solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    solid = members[data] if members is not None else ~((data == 32) | ((data >= 9) & (data <= 13)))
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]

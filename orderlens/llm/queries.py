@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlens.llm import language_id, language_model, line_quality, personal_data, pieces, secret_scan, simhash, source_mix, token_counts, vector_dedup
+from orderlens.llm import (
+    language_id, language_model, license_scan, line_quality, personal_data, pieces, secret_scan, simhash, source_audit, source_mix,
+    token_counts, vector_dedup, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,24 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The best segmentations of every document into pieces, and the text that each decodes to."""
     return pieces.encode(table(spark, folder, "documents"), decoded=True)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names: places of known phrases, all labels, and how far they restrict its use."""
+    found = license_scan.find_licences(table(spark, folder, "documents"))
+    known = F.filter("notices", lambda notice: notice.known)
+    return found.select(
+        "doc_id", "n_words", F.size(known).cast("long").alias("n_base"), F.array_min(known.word).alias("first_word"),
+        F.array_max(known.word).alias("last_word"), license_scan.label_list(known).alias("base_labels"),
+        license_scan.label_list(F.col("notices")).alias("labels"), F.col("restriction").alias("score"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.train(vectors))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms."""
+    return source_audit.audit(table(spark, folder, "documents"))
