@@ -2,18 +2,20 @@
 
 Smoothed n-grams form a weighted automaton. A state remembers the last words; an arc for a
 next word leads to a new state and has a weight; where a state lacks an arc for a word, its
-failure arc leads to the state with a shorter memory, at a cost. A text's score is the sum of
-weights along its path.
+failure arc leads to the state with a shorter memory, at a cost. One walk from left to right
+carries the state through a text and adds up the weights on its path.
 
 Every n-gram of the training texts is counted, however rare, so the automaton grows with the
 corpus and no task holds it all. Texts are read in blocks of a few megabytes. Each block lists
 its distinct n-grams, a shuffle by ranges of their hashes adds up the counts of all blocks, and
-every block gets back the counts of its own n-grams: the part of the automaton its texts pass.
+every block gets back the counts of its own n-grams. From them it builds the part of the
+automaton that its texts can pass.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,16 @@ from pyspark.sql import DataFrame, functions as F
 
 from orderlens.llm.common import id_and_text, saved, slices, word_array
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 # How often a state must have been seen to weigh as much as the state its failure arc leads to,
 # for states that remember one word, two words, and so on.
 PRIORS = (1000.0, 5.0)
 DISCOUNT = 0.75
 LEAST_RANGES = 512
-RANGE_NGRAMS = 8_000_000
+RANGE_NGRAMS = 1_500_000
+# Longer n-grams keep as many bits of their hashes as make a clash with any other this unlikely.
+CLASH_BITS = 20
+STRIDE = 256
 END = xxhash.xxh64_intdigest(b"") | 1  # stands for the end of a text
 
 
@@ -82,9 +87,10 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
+def hash_ngrams(words: np.ndarray, order: int, spare: int = 1) -> list[np.ndarray]:
     """Hashes of the n-grams of one to ``order`` words that end at each word; only those of single words are odd.
 
+    The last ``spare`` bits of longer n-grams are zero, so that lists of them take less space.
     An n-gram that would reach back beyond the start of its text is replaced by the next shorter one.
     """
     grams, reach = [words], np.ones(len(words), dtype=bool)
@@ -92,22 +98,27 @@ def hash_ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
         reach[length - 2:length - 1] = False
         reach[length - 1:] &= words[:len(words) - length + 1] != np.uint64(END)
         longer = grams[-1].copy()
-        longer[1:] = _mix(_mix(grams[-1][:-1] + np.uint64(length)) + words[1:]) & ~np.uint64(1)
+        longer[1:] = _mix(_mix(grams[-1][:-1] + np.uint64(length)) + words[1:]) >> np.uint64(spare) << np.uint64(spare)
         grams.append(np.where(reach, longer, grams[-1]))
     return grams
 
 
-def _block_ngrams(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_ngrams(row: dict, order: int, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of a block, the place of each token's n-grams among them (a row per length), and the texts' sizes."""
     sizes = np.array(row["sizes"], dtype=np.int64)
     codes = unpack(row["words"], int(sizes.sum()), np.int32)
     hashes = np.cumsum(unpack(row["hashes"], int(codes.max(initial=-1)) + 1, np.uint64), dtype=np.uint64)
     words = np.insert(hashes[codes], np.cumsum(sizes), np.uint64(END))
-    grams, places = np.unique(np.concatenate(hash_ngrams(words, order)), return_inverse=True)
-    return grams, places.reshape(order, -1), sizes + 1
+    grams = np.concatenate(hash_ngrams(words, order, spare))
+    by_hash = np.argsort(grams).astype(np.int32)
+    grams = grams[by_hash]
+    new = np.append(True, grams[1:] != grams[:-1])
+    places = np.empty(len(grams), dtype=np.int32)
+    places[by_hash] = np.cumsum(new, dtype=np.int32) - 1
+    return grams[new], places.reshape(order, -1), sizes + 1
 
 
-def _count_ngrams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+def _count_ngrams(blocks: DataFrame, order: int, ranges: int, spare: int) -> DataFrame:
     """How often the training texts of all blocks have each n-gram of each block.
 
     A row has the counts (``totals``, packed) of a block's n-grams whose hashes are in one range,
@@ -119,7 +130,7 @@ def _count_ngrams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                grams, places, sizes = _block_ngrams(row, order)
+                grams, places, sizes = _block_ngrams(row, order, spare)
                 learned = np.repeat(~np.array(row["held_out"], dtype=bool), sizes)
                 n = np.zeros(len(grams), dtype=np.int32)
                 before = np.zeros(places.shape[1], dtype=np.int64) - 1
@@ -136,33 +147,120 @@ def _count_ngrams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
 
     def add_up(group: pa.Table) -> pa.Table:
         sizes = group["size"].to_pylist()
-        grams = np.concatenate([np.cumsum(unpack(g.as_py(), size, np.uint64), dtype=np.uint64) for g, size in zip(group["grams"], sizes)])
-        n = np.concatenate([unpack(c.as_py(), size, np.int32) for c, size in zip(group["n"], sizes)])
-        distinct, place = np.unique(grams, return_inverse=True)
-        totals = np.bincount(place, weights=n).astype(np.int64)
-        kinds = np.zeros(len(sizes), dtype=np.int64)
-        kinds[0] = np.count_nonzero(totals[(distinct & np.uint64(1)) == 1])
         edges = np.cumsum([0, *sizes])
+        grams, n = np.empty(edges[-1], dtype=np.uint64), np.empty(edges[-1], dtype=np.int32)
+        for row, (i, j) in enumerate(zip(edges, edges[1:])):
+            np.cumsum(unpack(group["grams"][row].as_py(), j - i, np.uint64), dtype=np.uint64, out=grams[i:j])
+            n[i:j] = unpack(group["n"][row].as_py(), j - i, np.int32)
+        by_hash = np.argsort(grams).astype(np.int32)
+        grams, n = grams[by_hash], n[by_hash]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        sums = np.add.reduceat(n, first, dtype=np.int64)
+        kinds = np.zeros(len(sizes), dtype=np.int64)
+        kinds[0] = np.count_nonzero(sums[(grams[first] & np.uint64(1)) == 1])
+        totals = np.empty(len(grams), dtype=np.int64)
+        totals[by_hash] = np.repeat(sums, np.diff(first, append=len(grams)))
         return pa.table({"block": group["block"], "range": group["range"], "size": group["size"], "kinds": kinds,
-                         "totals": pa.array([pack(totals[place[i:j]]) for i, j in zip(edges, edges[1:])], pa.binary())})
+                         "totals": pa.array([pack(totals[i:j]) for i, j in zip(edges, edges[1:])], pa.binary())})
 
     listed = blocks.select("block", "held_out", "sizes", "words", "hashes").mapInArrow(
         list_ngrams, "range long, block long, size int, grams binary, n binary")
     return saved(listed.groupBy("range").applyInArrow(add_up, "block long, range long, size int, kinds long, totals binary"), "language-model")
 
 
-def path_probabilities(single: np.ndarray, totals: np.ndarray, priors: tuple[float, ...]) -> np.ndarray:
-    """Probability of each word after the words before it.
+class Automaton(NamedTuple):
+    """States are numbers of the n-grams that they remember; the last state, ``root``, remembers nothing.
+
+    ``arcs`` has the sorted keys ``state * root + word`` of all arcs, then one that no word has; each arc has a
+    weight and a target. Every state has a failure arc to ``shorter`` at a ``cost``. The root has an arc
+    for each word instead, to ``first_target``. Weights and costs are log10 probabilities.
+    """
+
+    root: int
+    arcs: np.ndarray
+    weight: np.ndarray
+    target: np.ndarray
+    shorter: np.ndarray
+    cost: np.ndarray
+    first_weight: np.ndarray
+    first_target: np.ndarray
+
 
-    ``single`` has the probability of each word on its own, ``totals`` a row per length with the
-    counts of the n-grams that end at each word, or -1 where the text has too few words. A word
-    that a state has no arc for only has the share of the failure arc.
+def build_automaton(places: np.ndarray, totals: np.ndarray, single: np.ndarray, priors: tuple[float, ...]) -> Automaton:
+    """States and arcs for the n-grams of some texts.
+
+    ``places`` has the number of the n-gram that ends at each token, a row per length; where a text has too few
+    words, that of the next shorter one. ``totals`` has the training count of each n-gram and ``single``
+    the probability of each that is a single word.
+    """
+    root, order = len(totals), len(priors) + 1
+    likely = single.astype(np.float64)
+    shorter, cost = np.full(root, root, dtype=np.int32), np.zeros(root)
+    arcs, weights, targets = [np.array([np.iinfo(np.int64).max])], [np.zeros(1)], [np.zeros(1, dtype=np.int32)]
+    for length, here in enumerate(places, 1):
+        whole = here != places[length - 2] if length > 1 else np.ones(len(here), dtype=bool)
+        end = np.full(root, -1, dtype=np.int32)  # a token where each n-gram of this length ends
+        end[here[whole]] = np.flatnonzero(whole)
+        grams = np.flatnonzero((end >= 0) & (totals > 0))
+        end = end[grams]
+        suffix = places[length - 2][end] if length > 1 else np.full(len(grams), root, dtype=np.int32)
+        if length > 1:
+            before, prior = places[length - 2][end - 1], priors[length - 2]
+            likely[grams] = (totals[grams] + prior * likely[suffix]) / (totals[before] + prior)
+            arcs.append(before.astype(np.int64) * root + places[0][end])
+            weights.append(np.log10(likely[grams]))
+            targets.append((grams if length < order else suffix).astype(np.int32))
+        if length < order:
+            shorter[grams] = suffix
+            cost[grams] = np.log10(priors[length - 1] / (totals[grams] + priors[length - 1]))
+    arcs = np.concatenate(arcs)
+    by_key = np.argsort(arcs)
+    known = np.where(totals > 0, np.arange(root, dtype=np.int32), np.int32(root))
+    return Automaton(root, arcs[by_key], np.concatenate(weights)[by_key], np.concatenate(targets)[by_key], shorter, cost,
+                     np.log10(single), known)
+
+
+def follow(model: Automaton, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of reading a word in each state, and the states reached."""
+    states, weights, left = states.copy(), np.zeros(len(states)), np.arange(len(states))
+    while len(left):
+        at_root = states[left] == model.root
+        last, left = left[at_root], left[~at_root]
+        weights[last] += model.first_weight[words[last]]
+        states[last] = model.first_target[words[last]]
+        state = states[left]
+        key = state.astype(np.int64) * model.root + words[left]
+        arc = np.searchsorted(model.arcs, key)
+        hit = model.arcs[arc] == key
+        weights[left] += np.where(hit, model.weight[arc], model.cost[state])
+        states[left] = np.where(hit, model.target[arc], model.shorter[state])
+        left = left[~hit]
+    return weights, states
+
+
+def walk(model: Automaton, words: np.ndarray, sizes: np.ndarray, memory: int) -> np.ndarray:
+    """Log10 probability of every token, by one walk through each text from left to right.
+
+    Many walks go side by side. Long texts are cut into strides. As states remember ``memory``
+    words at most, a walk that starts as many words before its stride enters it in the right state.
     """
-    likely = single
-    for prior, before, here in zip(priors, totals, totals[1:]):
-        seen = np.concatenate([[0], before[:-1]])
-        likely = np.where(here < 0, likely, (here + prior * likely) / (seen + prior))
-    return likely
+    ends = np.cumsum(sizes)
+    strides = -(-sizes // STRIDE)
+    text = np.repeat(np.arange(len(sizes)), strides)
+    stride = np.arange(len(text)) - np.repeat(np.cumsum(strides) - strides, strides)
+    begin = (ends - sizes)[text] + stride * STRIDE
+    enter = np.where(stride > 0, begin - memory, begin)
+    length = np.minimum(begin + STRIDE, ends[text]) - enter
+    by_length = np.argsort(-length, kind="stable")
+    begin, enter, length = begin[by_length], enter[by_length], length[by_length]
+    result, states = np.zeros(len(words)), np.full(len(text), model.root, dtype=np.int32)
+    for step in range(length.max(initial=0)):
+        walking = np.searchsorted(-length, -step)
+        at = enter[:walking] + step
+        weights, states[:walking] = follow(model, states[:walking], words[at])
+        counted = at >= begin[:walking]
+        result[at[counted]] = weights[counted]
+    return result
 
 
 def score(docs: DataFrame, priors: tuple[float, ...] = PRIORS) -> DataFrame:
@@ -174,7 +272,8 @@ def score(docs: DataFrame, priors: tuple[float, ...] = PRIORS) -> DataFrame:
     ``held_out``, ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``,
     ``base_score`` (log10 probability under single words with half a count added) and ``score``
     (under the automaton). Null counts as empty: a lone end. Repeated rows are each scored and
-    learned from. N-grams are told apart by 63 bits of their hashes.
+    learned from, other columns are ignored, and an empty table gives an empty result. Single words are told apart by 63
+    bits of their hashes, longer n-grams by so many that one in a million clashes with another.
     """
     order = len(priors) + 1
     texts = id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), F.coalesce("held_out", F.lit(False)).alias("held_out"))
@@ -182,25 +281,24 @@ def score(docs: DataFrame, priors: tuple[float, ...] = PRIORS) -> DataFrame:
     tokens, most = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum(
         F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size + 1)), F.lit(0))).first()
     ranges = 1 << (max(LEAST_RANGES, order * most // RANGE_NGRAMS) - 1).bit_length()
-    counts = _count_ngrams(blocks, order, ranges)
+    spare = max(1, 64 - CLASH_BITS - (order * most).bit_length())
+    counts = _count_ngrams(blocks, order, ranges, spare)
     kinds = counts.agg(F.sum("kinds")).first()[0] or 0
 
     def add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
-        _, places, sizes = _block_ngrams(row, order)
+        _, places, sizes = _block_ngrams(row, order, spare)
         counts = counts.sort_by("range")
-        n = np.concatenate([unpack(t.as_py(), size, np.int64) for t, size in zip(counts["totals"], counts["size"].to_pylist())])
-        totals = n[places]
-        totals[1:][places[1:] == places[:-1]] = -1
-        total = totals[0]
-        single = np.where(total > 0, total - DISCOUNT, DISCOUNT * kinds + 1) / (tokens + 1)
-        starts = np.cumsum(sizes) - sizes
+        totals = np.concatenate([unpack(t.as_py(), size, np.int64) for t, size in zip(counts["totals"], counts["size"].to_pylist())])
+        single = np.where(totals > 0, totals - DISCOUNT, DISCOUNT * kinds + 1) / (tokens + 1)
+        words = places[0]
+        scores = walk(build_automaton(places, totals, single, priors), words, sizes, len(priors))
+        starts, total = np.cumsum(sizes) - sizes, totals[words]
         add = lambda values: np.add.reduceat(values, starts)
         return pa.table({
             "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": row["held_out"], "n_tokens": sizes,
             "n_known": add((total > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), tokens, dtype=np.int64),
-            "base_score": add(np.log10((total + 0.5) / (tokens + 0.5 * (kinds + 1)))),
-            "score": add(np.log10(path_probabilities(single, totals, priors)))})
+            "base_score": add(np.log10((total + 0.5) / (tokens + 0.5 * (kinds + 1)))), "score": add(scores)})
 
     return blocks.drop("learned").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

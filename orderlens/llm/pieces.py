@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from functools import lru_cache
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from orderlens.llm.common import id_and_text, slices, text_bytes
 
 N_BEST = 2
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 ZIPF_OFFSET = 2.7
 BYTE_PENALTY = 5.0
 MARK = "▁"  # stands for a space in piece files
@@ -59,7 +59,6 @@ class Lattice(NamedTuple):
     back: np.ndarray
 
 
-@lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Vocabulary:
     """Read a model file that has byte pieces.
 
@@ -199,14 +198,16 @@ def best_pieces(lattice: Lattice, scores: np.ndarray) -> tuple[np.ndarray, np.nd
 def search(lattice: Lattice, words: list[int], scores: np.ndarray, n: int) -> list[tuple[float, list[list[int]]]]:
     """The ``n`` best ways through a chain of words by A*, from the end to the start.
 
-    Returns each way's loss against the best one and its pieces, word by word.
+    Returns each way's loss against the best one and its pieces, word by word. The ``n`` best
+    ways to the end of a text pass any position in at most ``n`` different ways behind it, so no
+    position is expanded more often, however many ways tie.
     """
     if not words:
         return [(0.0, [])]
     last = len(words) - 1
     count = 0
     heap = [(0.0, count, last, int(lattice.ends[words[last]]), None)]  # loss, tie, word, position, pieces behind it
-    found = []
+    found, passed = [], Counter()
     while heap and len(found) < n:
         loss, _, word, at, behind = heapq.heappop(heap)
         while word >= 0 and at == lattice.starts[words[word]]:
@@ -219,6 +220,9 @@ def search(lattice: Lattice, words: list[int], scores: np.ndarray, n: int) -> li
                 ways[w].append(piece)
             found.append((loss, ways))
             continue
+        passed[word, at] += 1
+        if passed[word, at] > n:
+            continue
         for edge in range(lattice.first_edge[at], lattice.first_edge[at + 1]):
             start, piece = int(lattice.edge_start[edge]), int(lattice.edge_id[edge])
             more = max(0.0, float(lattice.best[at] - lattice.best[start] - scores[piece]))
@@ -266,7 +270,9 @@ def encode_texts(texts: pa.Array, vocab: Vocabulary, n: int = N_BEST) -> list[li
         if n > 1 and len(words):
             # Other ways among the n best only differ in words that can lose least.
             open_words = np.sort(np.argpartition(loss[words], n - 2)[:n - 1]) if len(words) >= n else np.arange(len(words))
-            for lost, changed in search(lattice, words[open_words].tolist(), vocab.scores, n)[1:]:
+            best = [ids[first[word]:first[word + 1]].tolist() for word in words[open_words].tolist()]
+            others = [way for way in search(lattice, words[open_words].tolist(), vocab.scores, n) if way[1] != best]
+            for lost, changed in others[:n - 1]:
                 parts, done = [], 0
                 for word, way in zip(open_words.tolist(), changed):
                     parts += [pieces[done:edges[word] - sizes[word]], np.array(way, dtype=np.int32)]
@@ -282,8 +288,9 @@ def decode_pieces(ids, vocab: Vocabulary) -> str:
 
 
 def _model(docs: DataFrame, model_file: str | None):
+    """The vocabulary for all tasks, a few megabytes. It is built once, which takes more memory than to use it."""
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        return docs.sparkSession.sparkContext.broadcast(f.read())
+        return docs.sparkSession.sparkContext.broadcast(vocabulary(f.read()))
 
 
 def encode(docs: DataFrame, n: int = N_BEST, model_file: str | None = None, decoded: bool = False) -> DataFrame:
@@ -292,27 +299,29 @@ def encode(docs: DataFrame, n: int = N_BEST, model_file: str | None = None, deco
     Returns ``doc_id``, ``rank`` (1 is the best), ``score`` (sum of the pieces' log
     probabilities), ``n_pieces`` and ``pieces``. Of equal scores the longer last piece comes
     first. Null and empty texts have one segmentation without pieces; texts with fewer than
-    ``n`` segmentations return all of them. ``model_file`` is by default the 32k-piece one in
+    ``n`` segmentations return all of them. Repeated rows are each segmented, and an empty table
+    gives an empty result. ``model_file`` is by default the 32k-piece one in
     the folder named by ``TOKENIZER_DIR``. Other columns are ignored. With ``decoded``, a column
     ``text`` has what the pieces of each row decode to.
     """
     model = _model(docs, model_file)
 
+    def rows(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = encode_texts(part.column("text"), model.value, n)
+        ways = [way for text in found for way in text]
+        sizes = np.array([len(pieces) for _, pieces in ways], dtype=np.int32)
+        pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                          pa.array(np.concatenate([pieces for _, pieces in ways]), pa.int32()))
+        texts = [pa.array([decode_pieces(ids.tolist(), model.value) for _, ids in ways], pa.string())] if decoded else []
+        return pa.RecordBatch.from_arrays(
+            [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(text) for text in found]))),
+             pa.array([rank for text in found for rank in range(1, len(text) + 1)], pa.int32()),
+             pa.array([score for score, _ in ways], pa.float64()), pa.array(sizes), pieces, *texts],
+            names=["doc_id", "rank", "score", "n_pieces", "pieces", "text"][:5 + len(texts)])
+
     def compute(batches):
-        vocab = vocabulary(model.value)
         for batch in batches:
-            for part in slices(batch, limit=BLOCK_BYTES):
-                found = encode_texts(part.column("text"), vocab, n)
-                ways = [way for text in found for way in text]
-                sizes = np.array([len(pieces) for _, pieces in ways], dtype=np.int32)
-                pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                                  pa.array(np.concatenate([pieces for _, pieces in ways]), pa.int32()))
-                texts = [pa.array([decode_pieces(ids.tolist(), vocab) for _, ids in ways], pa.string())] if decoded else []
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(text) for text in found]))),
-                     pa.array([rank for text in found for rank in range(1, len(text) + 1)], pa.int32()),
-                     pa.array([score for score, _ in ways], pa.float64()), pa.array(sizes), pieces, *texts],
-                    names=["doc_id", "rank", "score", "n_pieces", "pieces", "text"][:5 + len(texts)])
+            yield from map(rows, slices(batch, limit=BLOCK_BYTES))
 
     return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInArrow(
         compute, "doc_id long, rank int, score double, n_pieces int, pieces array<int>" + ", text string" * decoded)
@@ -323,7 +332,7 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     model = _model(encoded, model_file)
 
     def compute(batches):
-        vocab = vocabulary(model.value)
+        vocab = model.value
         for batch in batches:
             texts = [decode_pieces(ids.as_py() or (), vocab) for ids in batch.column("pieces")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("rank"), pa.array(texts, pa.string())],

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -160,19 +161,44 @@ def test_scores_use_every_word_sequence(spark):
         assert row.score == pytest.approx(sum(math.log10(likely(tuple(words[max(0, i - 2):i + 1]))) for i in range(len(words))))
 
 
+def small_automaton(seed: int, priors: tuple[float, ...]):
+    """An automaton of a random text of the words 1 to 5 with the end 0, and the number of each sequence in it."""
+    text = [*np.random.default_rng(seed).integers(1, 6, 400).tolist(), 0]
+    ends = [[tuple(text[max(0, i - n + 1):i + 1]) for i in range(len(text))] for n in range(1, len(priors) + 2)]
+    number = {gram: i for i, gram in enumerate(sorted({gram for row in ends for gram in row}))}
+    seen = Counter(tuple(text[i:i + n]) for n in range(1, len(priors) + 2) for i in range(len(text) - n + 1))
+    totals = np.array([seen[gram] for gram in number])
+    places = np.array([[number[gram] for gram in row] for row in ends])
+    return language_model.build_automaton(places, totals, totals / len(text), priors), number
+
+
 def test_automaton_is_a_probability():
     """From every state, the probabilities of all next words add up to one."""
-    rng = np.random.default_rng(1)
-    size, text = 6, [*rng.integers(1, 6, 400).tolist(), 0]  # 0 ends the text
-    seen = Counter(tuple(text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
-    single = np.array([seen[w,] for w in range(size)]) / len(text)
-    for before in itertools.product(range(1, size), repeat=2):
-        total = 0
-        for word in range(size):
-            path = [*before, word]
-            counts = np.array([[seen[tuple(path[i - n + 1:i + 1])] if i >= n - 1 else -1 for i in range(3)] for n in (1, 2, 3)])
-            total += language_model.path_probabilities(single[path], counts, (4.0, 2.0))[-1]
-        assert total == pytest.approx(1, abs=1e-9)
+    model, number = small_automaton(1, (4.0, 2.0))
+    words = np.array([number[word,] for word in range(6)])
+    states = [gram for gram in number if len(gram) < 3 and 0 not in gram]
+    assert len(states) == 30
+    for state in [*(number[gram] for gram in states), model.root]:
+        weights, _ = language_model.follow(model, np.full(6, state), words)
+        assert sum(10 ** weights) == pytest.approx(1, abs=1e-9)
+
+
+def test_states_remember_the_longest_known_sequence():
+    model, number = small_automaton(2, (4.0, 2.0, 3.0))
+    rng, state, read = random.Random(2), np.array([model.root]), ()
+    for _ in range(300):
+        read = (*read[-2:], rng.randint(1, 5))
+        _, state = language_model.follow(model, state, np.array([number[read[-1:]]]))
+        assert state[0] == next(number[read[i:]] for i in range(len(read)) if read[i:] in number)
+
+
+def test_long_texts_are_walked_in_strides(monkeypatch):
+    model, number = small_automaton(3, (4.0, 2.0))
+    words = np.array([number[w,] for w in random.Random(1).choices(range(1, 6), k=2000)])
+    sizes = np.array([1, 1400, 0, 599])
+    cut = language_model.walk(model, words, sizes, 2)
+    monkeypatch.setattr(language_model, "STRIDE", 10 ** 6)
+    assert np.array_equal(cut, language_model.walk(model, words, sizes, 2))
 
 
 def test_personal_data_beyond_the_patterns(spark):
@@ -247,8 +273,6 @@ def test_vector_links_against_brute_force(spark):
 
 
 def test_segmentations_against_all_ways():
-    import os
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         vocab = pieces.vocabulary(f.read())
     usable = {t: i for i, t in enumerate(vocab.texts) if t and i not in set(vocab.byte_ids.tolist())}
@@ -260,12 +284,21 @@ def test_segmentations_against_all_ways():
             if text[:n] in usable:
                 yield from ways(text[n:], score + vocab.scores[usable[text[:n]]])
 
-    for text in ("the cat", "an on a", "hello"):
+    for text in ("the cat", "an on a", "hello", "zzzzzzzz", "zz zz zz"):
         found = pieces.encode_texts(pa.array([text]), vocab, 5)[0]
         assert [s for s, _ in found] == pytest.approx(sorted(ways(b" " + text.encode()), reverse=True)[:5])
         assert len({tuple(p) for _, p in found}) == 5
 
 
+def test_many_equal_letters_are_segmented():
+    """Nearly all their segmentations tie."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        vocab = pieces.vocabulary(f.read())
+    best, second = pieces.encode_texts(pa.array(["z" * 20_000]), vocab, 2)[0]
+    assert best[0] >= second[0] and tuple(best[1]) != tuple(second[1])
+    assert pieces.decode_pieces(second[1].tolist(), vocab) == "z" * 20_000
+
+
 def test_pieces_decode_to_the_same_text(spark):
     texts = ["", None, " ", "a  b\n\n c", "▁ 漢字 \x00 é", "tail ", prose(1), prose(1), "z" * 3000]
     encoded = pieces.encode(documents(spark, texts), n=3)
