@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlens.storage import new_run_dir
 
@@ -34,6 +34,17 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def sampled_texts(docs: DataFrame, condition: Column, count: int) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``count`` rows that meet a condition on ``text`` and come first by the hash of their id.
+
+    The ids are chosen first, so no task passes on more texts than it has of the sample. Rows that
+    share a chosen id are all returned, rows without an id none.
+    """
+    texts = id_and_text(docs).where(condition)
+    first = texts.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    return texts.join(saved(first.distinct(), "sample"), "doc_id", "left_semi")
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows of about ``limit`` text bytes, so memory stays bounded."""
     sizes = np.diff(text_offsets(batch.column(column)))

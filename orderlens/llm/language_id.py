@@ -10,7 +10,6 @@ that weren't fitted on them, allowing for its length.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,7 @@ REJECT_SHARE = 0.5
 LONE_LEAST = 0.2  # for a language with a single sample text
 SHORT = 200
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+SAMPLE_GROUPS = 50
 
 
 class LanguageModel(NamedTuple):
@@ -84,14 +83,18 @@ def cluster(points: np.ndarray, k: int = CENTROIDS, rounds: int = 12) -> tuple[n
 
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit centroids on at most ``per_language`` texts of each value of ``lang``.
+    """Fit centroids on about ``per_language`` texts of each value of ``lang``, never more than that.
 
     Each language is fitted in a task of its own from its sample. Rows without a language
     or without a letter in the text are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = saved(docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "doc_id").select(
-        "*", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language).drop("place").distinct(), "language-sample")
+    # Ids are dealt to groups that give a few each, so no task ranks all ids of a language.
+    groups = min(SAMPLE_GROUPS, per_language)
+    order = Window.partitionBy("lang", "group").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
+        "lang", "doc_id", F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.lit(groups)).alias("group"))
+    ids = saved(ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language // groups)
+                .select("lang", "doc_id").distinct(), "language-sample")
     sample = saved(id_and_text(docs.where("lang is not null"), "lang").join(ids, ["doc_id", "lang"]), "language-sample")
 
     def presence(group: pd.DataFrame) -> pd.DataFrame:
@@ -119,11 +122,12 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     return LanguageModel(fitted["lang"].to_numpy(object), np.stack(fitted["centroid"]), weights, fitted["least"].to_numpy())
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` for every whole text.
+def identify(docs: DataFrame, model: LanguageModel, *more: str) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1), ``rejected`` and the columns ``more`` for every whole text.
 
     Null texts and texts without a letter get ``und``, score 0, and are rejected. Other
-    texts always name the nearest language; ``rejected`` tells that it is too far away.
+    texts always name the nearest language, of equally near ones the first; ``rejected`` tells that it is too far away.
+    Repeated rows are each returned, and other columns are ignored.
     Without any language to learn from, all texts are ``und``.
     """
     def compute(batches):
@@ -132,7 +136,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 texts = part.column("text")
                 for start in range(0, len(texts), 512):
                     some = texts.slice(start, 512)
-                    lettered = np.array([LETTER.search(text) is not None for text in some.to_pylist()], dtype=bool)
+                    lettered = np.array([any(map(str.isalpha, text)) for text in some.to_pylist()], dtype=bool)
                     known = lettered & bool(len(model.languages))
                     cosine, counts = np.zeros((len(some), max(1, len(model.languages)))), ngram_counts(some)
                     if len(model.languages):
@@ -144,17 +148,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     least = least * length_share(counts)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("doc_id").slice(start, 512), pa.array(names, pa.string()), pa.array(score),
-                         pa.array(~known | (score < least))], names=["doc_id", "lang_pred", "score", "rejected"])
+                         pa.array(~known | (score < least)), *[part.column(name).slice(start, 512) for name in more]],
+                        names=["doc_id", "lang_pred", "score", "rejected", *more])
 
-    return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInArrow(
-        compute, "doc_id long, lang_pred string, score double, rejected boolean")
+    kept = [f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in more]
+    return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), *more).mapInArrow(
+        compute, "doc_id long, lang_pred string, score double, rejected boolean" + "".join(kept))
 
 
 def accepted(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows whose text is in no known language. All columns are returned.
 
-    Rows without a doc_id are kept, as they can't be told apart.
+    Every row goes by its own text, also where ids are null or repeated; equal rows stay or go together.
     """
+    row = [F.col("doc_id").cast("long"), F.xxhash64("text")]
     # Once saved, its size is known, and a small table is sent to the documents instead of shuffling them.
-    rejected = saved(identify(docs, model).where("rejected").select(F.col("doc_id").alias("_rejected_id")).distinct(), "languages")
-    return docs.join(rejected, F.col("doc_id").cast("long") == F.col("_rejected_id"), "left_anti")
+    rejected = saved(identify(docs.select("doc_id", "text", row[1].alias("_rejected_text")), model, "_rejected_text").where("rejected").select(
+        F.col("doc_id").alias("_rejected_id"), "_rejected_text").distinct(), "languages")
+    return docs.join(rejected, row[0].eqNullSafe(F.col("_rejected_id")) & (row[1] == F.col("_rejected_text")), "left_anti")

@@ -21,6 +21,8 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 MIN_CONTENT_SHARE = 0.5
 SAMPLE_PER_CLASS = 1000
+SAMPLE_LINES = 200
+SAMPLE_CHARACTERS = 20_000
 SAME_MARK = 1.0
 SYMBOLS = b"#*$%&|<>"
 
@@ -170,14 +172,15 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     """Fit the line model on labelled documents, ``per_class`` good and as many bad ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Lines carry the label of
-    their document. Without documents of both classes no line counts as boilerplate.
+    their document, which gives ``SAMPLE_LINES`` lines or ``SAMPLE_CHARACTERS`` characters at most to learn from. Without documents of both classes no line counts as boilerplate.
     """
     ids = None
     for quality in (0, 1):
         some = labels.where(F.col("quality") == quality).select("doc_id", "quality").distinct().orderBy(
             F.xxhash64("doc_id"), "doc_id").limit(per_class)
         ids = some if ids is None else ids.union(some)
-    chosen = id_and_text(docs).join(F.broadcast(ids), "doc_id").toArrow().combine_chunks()
+    learned = F.substring(F.substring_index("text", "\n", SAMPLE_LINES), 1, SAMPLE_CHARACTERS)
+    chosen = id_and_text(docs).join(F.broadcast(ids), "doc_id").withColumn("text", learned).toArrow().combine_chunks()
     if len(chosen) == 0 or len(chosen["quality"].unique()) < 2:
         return Crf(np.zeros(N_FEATURES), 0.0)
     lines = read_lines(chosen["text"].combine_chunks())
@@ -225,7 +228,7 @@ def quality(docs: DataFrame, model: Crf) -> DataFrame:
     ``base_failed`` (under ``MIN_WORDS`` words, or more than half of them repeated),
     ``kept`` (passed, and at least ``MIN_CONTENT_SHARE`` of the words lie in content
     lines), ``content_share``, ``n_lines``, ``n_content_lines``. Null counts as empty and
-    fails; repeated rows are each returned; other columns are ignored.
+    fails; repeated rows are each returned; other columns are ignored; an empty table gives an empty result.
     """
     def compute(batches):
         for batch in batches:

@@ -9,16 +9,21 @@ together. It learns from what the patterns find.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from math import exp, log
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import count, islice
+from math import exp, inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orderlens.llm.common import id_and_text
+from orderlens.llm.common import id_and_text, sampled_texts
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 1500
+SAMPLE_PASSAGES = 50
+SHAPES = 20_000
 MAX_PIECES = 14
 MIN_DIGITS = 7
 EPOCHS = 6
@@ -30,6 +35,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_SHAPE = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZbcdefghijklmnopqrstuvwxyz123456789", "a" * 51 + "0" * 9)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -116,21 +122,34 @@ def _features(span: str, before: str, after: str) -> list[str]:
     return [f for f in found if f]
 
 
+def _starts(passage: str) -> Iterator[list[tuple[int, int, int]]]:
+    """For each piece the candidates that begin with it: end piece, start and end character.
+
+    Only a window of ``MAX_PIECES`` pieces is held, however long the passage is.
+    """
+    pieces, window = _PIECE.finditer(passage), deque()
+    for first in count():
+        window.extend((piece[0], piece.end(), len(_digits(piece[0]))) for piece in islice(pieces, MAX_PIECES - len(window)))
+        if not window:
+            return
+        start, digits, at, found = window[0][1] - len(window[0][0]), 0, False, []
+        for last, (piece, end, more) in enumerate(window, first + 1):
+            digits, at = digits + more, at or piece == "@"
+            if piece.isspace():
+                if last == first + 1:
+                    break
+            elif at or digits >= MIN_DIGITS:
+                found.append((last, start, end))
+        yield found
+        window.popleft()
+
+
 def _candidates(passage: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
     """Number of pieces, and candidates: first and end piece, start and end character, features."""
-    pieces = [m.span() for m in _PIECE.finditer(passage)]
-    found = []
-    for i, (start, _) in enumerate(pieces):
-        if passage[start].isspace():
-            continue
-        digits, at = 0, False
-        for j in range(i, min(len(pieces), i + MAX_PIECES)):
-            piece = passage[pieces[j][0]:pieces[j][1]]
-            digits, at = digits + len(_digits(piece)), at or piece == "@"
-            if (at or digits >= MIN_DIGITS) and not piece.isspace():
-                end = pieces[j][1]
-                found.append((i, j + 1, start, end, _features(passage[start:end], passage[start - 1:start], passage[end:end + 1])))
-    return len(pieces), found
+    starts = list(_starts(passage))
+    return len(starts), [
+        (first, last, start, end, _features(passage[start:end], passage[start - 1:start] if start else "", passage[end:end + 1]))
+        for first, found in enumerate(starts) for last, start, end in found]
 
 
 Weights = dict[str, list[float]]
@@ -141,29 +160,41 @@ def _scores(candidates, weights: Weights) -> list[list[float]]:
     return [[sum(column) for column in zip(*(weights.get(f, none) for f in c[4]))] for c in candidates]
 
 
-def decode(passage: str, weights: Weights) -> list[Span]:
-    """The best set of non-overlapping entities; ties go to fewer entities."""
-    n, candidates = _candidates(passage)
-    if not candidates:
-        return []
-    ending: dict[int, list] = {}
-    for candidate, scores in zip(candidates, _scores(candidates, weights)):
+BestKind = Callable[[str, str, str], tuple[float, int]]
+
+
+def best_kind(weights: Weights) -> BestKind:
+    """Score and number of the best kind for a candidate and the characters next to it, remembered for equal ones."""
+    @lru_cache(maxsize=SHAPES)
+    def best(span: str, before: str, after: str) -> tuple[float, int]:
+        scores, = _scores([(0, 0, 0, 0, _features(span, before, after))], weights)
         kind = max(range(len(KINDS)), key=scores.__getitem__)
-        ending.setdefault(candidate[1], []).append((scores[kind], kind, candidate))
-    best, back = [0.0] * (n + 1), [None] * (n + 1)
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for score, kind, candidate in ending.get(j, ()):
-            if best[candidate[0]] + score > best[j]:
-                best[j], back[j] = best[candidate[0]] + score, (kind, candidate)
-    spans, j = [], n
-    while j:
-        if back[j]:
-            kind, (i, _, start, end, _) = back[j]
-            spans.append((start, kind, end))
-            j = i
+        return scores[kind], kind
+
+    return best
+
+
+def decode(passage: str, score: BestKind) -> list[Span]:
+    """The best set of non-overlapping entities; ties go to fewer entities."""
+    # Features only tell digits from letters, so candidates of one shape are scored once.
+    shape = passage.translate(_SHAPE)
+    best, back, here = {}, {}, 0.0
+    place = 0
+    for place, found in enumerate(_starts(passage), 1):
+        for last, start, end in found:
+            value, kind = score(shape[start:end], shape[start - 1:start] if start else "", shape[end:end + 1])
+            if here + value > best.get(last, -inf):
+                best[last], back[last] = here + value, (place - 1, (start, kind, end))
+        reached = best.pop(place, -inf)
+        if reached > here:
+            here = reached
         else:
-            j -= 1
+            back.pop(place, None)
+    spans = []
+    while back and place:
+        place, span = back.get(place, (place - 1, None))
+        if span:
+            spans.append(span)
     return spans[::-1]
 
 
@@ -212,28 +243,35 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Weights:
     """Learn from the passages of at most ``documents`` texts that hold a digit or ``@``.
 
     What the patterns find is an entity of its kind. A number that looks like a card but
-    fails the check digit says nothing either way, so passages with one are left out.
+    fails the check digit says nothing either way, so passages with one are left out. A text gives
+    its first ``SAMPLE_PASSAGES`` passages of less than 200 characters.
     """
-    some = (id_and_text(docs).where(F.col("text").rlike("[0-9]{7}|@|[0-9][ .()-]+[0-9]")).orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(documents).select("text").toArrow())
-    samples, seen = [], set()
-    for text in some["text"].to_pylist():
-        for _, passage in passages(text):
-            spans = pattern_spans(passage)
-            rest = passage
-            for start, _, end in spans:
-                rest = rest[:start] + " " * (end - start) + rest[end:]
-            if passage not in seen and len(passage) < 200 and not re.search(r"(?<![0-9])[0-9]{14,19}(?![0-9])", rest):
-                seen.add(passage)
-                samples.append((passage, spans))
+    def short(batches):
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                some = list(islice((passage for _, passage in passages(text.as_py()) if len(passage) < 200), SAMPLE_PASSAGES))
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(some), pa.int64()), pa.array(some, pa.string())],
+                                                 names=["doc_id", "passage"])
+
+    some = sampled_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")),
+                         F.col("text").rlike("[0-9]{7}|@|[0-9][ .()-]+[0-9]"), documents)
+    found = some.mapInArrow(short, "doc_id long, passage string").groupBy("passage").agg(F.min("doc_id").alias("doc_id"))
+    samples = []
+    for passage in found.orderBy(F.xxhash64("doc_id"), "passage").toArrow()["passage"].to_pylist():
+        spans = pattern_spans(passage)
+        rest = passage
+        for start, _, end in spans:
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        if not re.search(r"(?<![0-9])[0-9]{14,19}(?![0-9])", rest):
+            samples.append((passage, spans))
     return fit(samples)
 
 
-def find(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
+def find(text: str, score: BestKind) -> tuple[list[Span], list[Span]]:
     """Spans by pattern, and those together with the model's own that overlap none of them."""
     known = pattern_spans(text)
     added = [(offset + start, kind, offset + end) for offset, passage in passages(text)
-             for start, kind, end in decode(passage, weights)]
+             for start, kind, end in decode(passage, score)]
     taken = iter(known)
     free, current, reach = [], next(taken, None), -1
     for span in added:  # both lists are sorted by start
@@ -255,15 +293,16 @@ def personal_data(docs: DataFrame, weights: Weights) -> DataFrame:
     Returns ``doc_id``, the number of pattern matches of each kind (``n_email``, ``n_ip``,
     ``n_card``, ``n_phone``), ``known`` (their places as text) and ``spans`` (all places).
     Places are code points, the end exclusive. Null counts as empty; repeated rows are each
-    returned; other columns are ignored.
+    returned; other columns are ignored; an empty table gives an empty result.
     """
     names = ["doc_id", *(f"n_{kind}" for kind in KINDS), "known", "spans"]
 
     def compute(batches):
+        score = best_kind(weights)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                known, spans = find(text.as_py(), weights)
+                known, spans = find(text.as_py(), score)
                 rows.append((*(sum(s[1] == kind for s in known) for kind in range(len(KINDS))), spans_text(known), spans_text(spans)))
             columns = list(zip(*rows)) or [()] * (len(names) - 1)
             types = [pa.int64()] * len(KINDS) + [pa.string()] * 2

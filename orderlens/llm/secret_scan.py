@@ -12,7 +12,7 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderlens.llm.common import WORD, id_and_text
+from orderlens.llm.common import WORD, id_and_text, sampled_texts
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
 STATES = len(ALPHABET) + 1
@@ -97,18 +97,16 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     model would take a secret of letters for a word. Words come from the ``documents`` rows that sort first by the hash of their id, secrets
     from as many rows in which a pattern matches.
     """
-    texts = id_and_text(docs)
-    some = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     known = F.concat(*[F.transform(F.regexp_extract_all("text", F.lit(p), F.lit(g)), lambda v, n=n: F.when(F.length(v) >= n, v))
                        for _, p, g, n in PATTERNS])
     any_known = F.lit(False)
     for _, pattern, _, _ in PATTERNS:
         any_known = any_known | F.col("text").rlike(pattern)
-    secrets = some(texts.where(any_known)).select(F.explode(known).alias("value"), F.lit(True).alias("is_secret"))
+    secrets = sampled_texts(docs, any_known, documents).select(F.explode(known).alias("value"), F.lit(True).alias("is_secret"))
     rest = F.col("text")
     for _, pattern, _, _ in PATTERNS:
         rest = F.regexp_replace(rest, F.lit(pattern), F.lit(" "))
-    words = some(texts).select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("value"),
+    words = sampled_texts(docs, F.lit(True), documents).select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("value"),
                                F.lit(False).alias("is_secret")).where(
         (F.length("value") >= 8) & ~F.col("value").rlike(r"[0-9]{2}"))
     return secrets.where("value is not null and not value rlike '^[0-9a-f]+$'").unionByName(words)
@@ -119,7 +117,7 @@ def find_secrets(docs: DataFrame, model: list[float], *more: str) -> DataFrame:
 
     ``known`` has the spans of the patterns, ``found`` those and the random-looking strings
     that touch none of them. Spans are sorted by start, then in the order of the patterns.
-    Null counts as empty. An unclear string is reported when its log-likelihood ratio is at
+    Null counts as empty, repeated rows are each returned, and an empty table gives an empty result. An unclear string is reported when its log-likelihood ratio is at
     least ``MIN_LOG_RATIO``, and ``MIN_PER_CHARACTER`` for each of its characters.
     """
     def random(value: Column) -> Column:
@@ -141,7 +139,7 @@ def spans_text(spans: str) -> Column:
 def redact(docs: DataFrame, model: list[float]) -> DataFrame:
     """``docs`` with every secret replaced by ``[secret]``; a column ``n_chars`` follows the new text.
 
-    Overlapping spans are replaced once. Null texts stay null.
+    Overlapping spans are replaced once. Null texts stay null, and repeated rows stay repeated.
     """
     found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("_row")), model, "_row")
 

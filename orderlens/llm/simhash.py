@@ -47,8 +47,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(majority).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) of every whole text.
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: str) -> DataFrame:
+    """``doc_id``, ``bits`` (the fingerprint as a long) and the long columns ``more`` of every whole text.
 
     A to Z are lower-cased. A text with fewer words than a shingle is hashed as a whole;
     one without words, or null, has fingerprint zero.
@@ -60,10 +60,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 data = lower_ascii(data).tobytes()
                 edges = offsets.tolist()
                 bits = [fingerprint(data[i:j], shingle_words) for i, j in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits, pa.int64())],
-                                                 names=["doc_id", "bits"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits, pa.int64()), *map(part.column, more)],
+                                                 names=["doc_id", "bits", *more])
 
-    return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInArrow(compute, "doc_id long, bits long")
+    return id_and_text(docs.withColumn("doc_id", F.col("doc_id").cast("long")), *more).mapInArrow(
+        compute, ", ".join(f"`{name}` long" for name in ("doc_id", "bits", *more)))
 
 
 def _shift(bits: int) -> F.Column:
@@ -110,29 +111,42 @@ def near_links(distinct: DataFrame) -> DataFrame:
         "first != other").distinct()
 
 
+def _classes(prints: DataFrame) -> DataFrame:
+    """``bits`` of each distinct fingerprint and ``component_id``, the smallest doc_id it is linked to."""
+    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
+    groups = connected_components(near_links(distinct))
+    return saved(distinct.join(groups, distinct.doc_id == groups.node, "left").select(
+        "bits", F.coalesce("component", "doc_id").alias("component_id")), "fingerprints")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Every document's fingerprint and near-duplicate group.
 
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest doc_id reachable over links of ``MAX_BITS`` or fewer differing bits. Null and
     empty texts share fingerprint zero and are linked like any other; a repeated row is
-    returned as often as it occurs; other columns of ``docs`` are ignored.
+    returned as often as it occurs; other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
-    groups = connected_components(near_links(distinct))
-    classes = saved(distinct.join(groups, distinct.doc_id == groups.node, "left").select(
-        "bits", F.coalesce("component", "doc_id").alias("component_id")), "fingerprints")
-    return prints.join(classes, "bits").select(
+    return prints.join(_classes(prints), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id. All columns are returned.
 
-    Rows without a doc_id are kept, as they can't be told apart. All columns are returned.
+    Of rows that share that id, the one whose text has the smallest hash stays, and of equal texts
+    only one row. Rows without a doc_id are kept, as they can't be told apart.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    # Once saved, its size is known, and a small table is sent to the documents instead of shuffling them.
-    dropped = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id")).distinct(), "fingerprints")
-    return docs.join(dropped, F.col("doc_id") == F.col("_copy_id"), "left_anti")
+    key = [F.col("doc_id").cast("long"), F.xxhash64("text")]
+    rows = docs.where("doc_id is not null").select("doc_id", "text", key[1].alias("_text"))
+    prints = saved(fingerprints(rows, SHINGLE_WORDS, "_text"), "fingerprints")
+    texts = prints.join(_classes(prints), "bits").groupBy("component_id", "doc_id", "_text").agg(F.count("*").alias("rows"))
+    first = texts.where("doc_id = component_id").groupBy("component_id").agg(F.min("_text").alias("first"))
+    # Once saved, their sizes are known, and small tables are sent to the documents instead of shuffling them.
+    dropped = saved(texts.join(first, "component_id").where("doc_id != component_id or _text != first or rows > 1").select(
+        F.col("doc_id").alias("_id"), "_text", ((F.col("doc_id") == F.col("component_id")) & (F.col("_text") == F.col("first"))).alias("_first")),
+        "fingerprints")
+    same = (key[0] == F.col("_id")) & (key[1] == F.col("_text"))
+    repeated = docs.join(dropped.where("_first"), same, "left_semi").withColumns({"_id": key[0], "_text": key[1]})
+    return docs.join(dropped, same, "left_anti").unionByName(repeated.dropDuplicates(["_id", "_text"]).drop("_id", "_text"))

@@ -19,8 +19,8 @@ from orderlens.llm.common import WORD, saved
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-LEVELS = 5
-BLOCK_BITS = 8
+SHARD_WORDS = 5_000_000
+BLOCK_WORDS = SHARD_WORDS // 4
 FILL_ROUNDS = 3
 
 
@@ -30,7 +30,7 @@ def _key() -> Column:
 
 
 def _position() -> Column:
-    """Place of a document in the random order of its source: 48 bits, the first 8 name its block."""
+    """Place of a document in the random order of its source: 48 bits, the first of them name its block."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("order"), "doc_id"), 16)
 
 
@@ -93,7 +93,12 @@ def _fill(sizes: DataFrame, cuts: DataFrame) -> DataFrame:
     return cuts
 
 
-def deal_blocks(blocks: DataFrame, levels: int = LEVELS) -> DataFrame:
+def _block(place: Column) -> Column:
+    """Number of the block that a place in the random order of a source belongs to; a larger source has more blocks."""
+    return F.call_function("shiftright", place, (48 - F.col("block_bits")).cast("int"))
+
+
+def deal_blocks(blocks: DataFrame, levels: int) -> DataFrame:
     """Deal block copies to ``2 ** levels`` shards by the splitting tree: adds ``shard``.
 
     ``blocks`` has ``key``, ``block`` and ``copy``, one row per block to deal.
@@ -107,7 +112,12 @@ def deal_blocks(blocks: DataFrame, levels: int = LEVELS) -> DataFrame:
     return dealt
 
 
-def _mixed(docs: DataFrame, sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
+def _levels(sizes: DataFrame) -> int:
+    """Levels of a splitting tree whose shards have ``SHARD_WORDS`` words or less."""
+    return ((sizes.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS).bit_length()
+
+
+def _mixed(docs: DataFrame, sizes: DataFrame, levels: int, weights: tuple[int, ...]) -> DataFrame:
     """``docs`` (with ``key`` and ``position``) plus ``source_size``, ``target`` and ``shards``, one per copy taken."""
     sources = sizes.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     plan = source_targets(sources, weights).drop("source")
@@ -117,20 +127,22 @@ def _mixed(docs: DataFrame, sizes: DataFrame, weights: tuple[int, ...]) -> DataF
     cuts = _fill(sizes, saved(_cut(sizes, plan), "source-mix"))
     plan = saved(plan.join(cuts, "key", "left").select(
         "key", "source_size", "target", "passes", F.coalesce("cut", F.lit(-1)).alias("cut"),
+        F.ceil(F.log2(F.greatest(F.col("source_size") / BLOCK_WORDS, F.lit(1.0)))).cast("int").alias("block_bits"),
         F.coalesce("extra", F.expr("cast(array() as array<bigint>)")).alias("extra")), "source-mix")
 
-    block = F.shiftright("position", 48 - BLOCK_BITS)
-    copies = F.col("passes") + F.when(F.col("block") <= F.shiftright("cut", 48 - BLOCK_BITS), 1).otherwise(0)
-    blocks = (sizes.select("key", block.alias("block")).distinct().join(plan, "key").where(copies > 0)
+    copies = F.col("passes") + F.when(F.col("block") <= _block(F.col("cut")), 1).otherwise(0)
+    blocks = (sizes.join(plan, "key").withColumn("block", _block(F.col("position")))
+              .groupBy("key", "block").agg(F.first("passes").alias("passes"), F.first("cut").alias("cut"), F.first("block_bits").alias("block_bits"))
+              .where(copies > 0)
               .select("key", "block", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("copy")))
-    shards = saved(deal_blocks(blocks).groupBy("key", "block").agg(
+    shards = saved(deal_blocks(blocks, levels).groupBy("key", "block").agg(
         F.array_sort(F.collect_list(F.struct("copy", "shard"))).shard.alias("dealt")), "source-mix")
 
     added = F.array_contains("extra", F.col("doc_id"))
     taken = F.col("passes") + F.when(F.col("position") <= F.col("cut"), 1).otherwise(0)
     own = F.slice(F.coalesce("dealt", F.expr("cast(array() as array<int>)")), F.lit(1), taken.cast("int"))
-    lone = F.pmod("position", F.lit(2 ** LEVELS)).cast("int")
-    looked_up = docs.withColumn("block", block).join(plan, "key").join(shards, ["key", "block"], "left")
+    lone = F.pmod("position", F.lit(2 ** levels)).cast("int")
+    looked_up = docs.join(plan, "key").withColumn("block", _block(F.col("position"))).join(shards, ["key", "block"], "left")
     return looked_up.withColumn("shards", F.when(added, F.concat(own, F.array(lone))).otherwise(own))
 
 
@@ -149,14 +161,18 @@ def document_shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     on ids and sizes only, so reruns agree, and a repeated row is taken as often as its twin.
     """
     sizes = saved(measured(docs), "source-mix")
-    return _mixed(sizes, sizes, weights).select(
+    return _mixed(sizes, sizes, _levels(sizes), weights).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The mixed documents: whole rows of ``docs``, one per copy taken, shuffled within shards."""
+    """The mixed documents: whole rows of ``docs``, one per copy taken, shuffled within shards of about ``SHARD_WORDS`` words.
+
+    Repeated rows, nulls and empty texts are treated as in ``document_shares``; an empty table gives an empty result.
+    """
     sizes = saved(measured(docs), "source-mix")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _key().alias("key"), _position().alias("position"))
-    return (_mixed(rows, sizes, weights).select("row", "position", F.posexplode("shards").alias("copy", "shard"))
-            .repartition(2 ** LEVELS, "shard").sortWithinPartitions("shard", F.xxhash64("copy", "position"))
-            .select("row.*"))
+    levels = _levels(sizes)
+    return (_mixed(rows, sizes, levels, weights).select("row", "position", F.posexplode("shards").alias("copy", "shard"))
+            .repartition(2 ** levels, "shard")
+            .sortWithinPartitions("shard", F.xxhash64("copy", "position")).select("row.*"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from orderlens.llm.common import id_and_text, saved
 
 # Split pattern that belongs to the byte-level rank files.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s""")
 CONTEXT_LIMITS = (512, 1024, 2048, 4096, 8192, 16384, 32768, 65536, 131072)
 BLOCK = 4096
+# The tokenizer's pattern can't take very long runs of white space in one step. It always splits them before their last character.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @lru_cache(maxsize=2)
@@ -33,6 +37,12 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
 
+def encoded_length(text: str, encode: Callable[[str], list[int]]) -> int:
+    """Number of tokens of a whole text."""
+    cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
+    return sum(len(encode(text[start:end])) for start, end in zip(cuts, cuts[1:]))
+
+
 def length_histogram(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Documents per encoded length: ``length``, ``n_docs``.
 
@@ -46,7 +56,7 @@ def length_histogram(docs: DataFrame, ranks_file: str | None = None) -> DataFram
     def count(batches):
         encode = encoding(ranks.value).encode_ordinary
         for batch in batches:
-            lengths = [len(encode(text.as_py())) for text in batch.column(0)]
+            lengths = [encoded_length(text.as_py(), encode) for text in batch.column(0)]
             values, counts = np.unique(np.array(lengths, dtype=np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["length", "n_docs"])
 

@@ -225,11 +225,19 @@ def test_entity_decoding_is_the_best_choice():
         for chosen in itertools.combinations(sorted(options), size):
             if all(a[1] <= b[0] for a, b in zip(chosen, chosen[1:])):
                 value[chosen] = sum(c[2] for c in chosen)
-    found = personal_data.decode(passage, weights)
+    found = personal_data.decode(passage, personal_data.best_kind(weights))
     scores = {(c[2], k, c[3]): s for c, own in zip(candidates, personal_data._scores(candidates, weights)) for k, s in enumerate(own)}
     assert sum(scores[span] for span in found) == pytest.approx(max(value.values()))
 
 
+def test_long_tables_of_numbers_are_decoded():
+    weights = {"any": [0.5, -1, 0.2, 0.1], "one number": [-2, -1, 1, 0.5], "letters": [-9] * 4}
+    row = "1234567 12 8765432 4 "
+    found = personal_data.decode(row * 20_000, personal_data.best_kind(weights))
+    assert found[:2] == personal_data.decode(row, personal_data.best_kind(weights)) == [(0, 2, 7), (11, 2, 18)]
+    assert len(found) == 40_000
+
+
 def test_language_of_held_out_texts(spark):
     german = "der und die nicht mit einer Straße Wasser über können schreiben Fenster Brücke".split()
     texts = [prose(i, 30, german if i % 2 else WORDS) for i in range(60)] + [None, "12 34", "", "漢字仮名" * 20]
