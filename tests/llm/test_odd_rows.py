@@ -148,8 +148,8 @@ def test_pipeline_on_small_documents(spark, tmp_path):
     texts += [texts[0], texts[1], None, "½ 12", f"{prose(99, 200)} AKIA{'Q7' * 10}"]
     docs = documents(spark, texts, ["de" if i % 2 else "en" for i in range(65)], ["a"] * 65)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    rows = [r for r in corpus_pipeline.run(spark, str(tmp_path)).collect() if r["rank"] == 1]
-    assert sorted(r.doc_id for r in rows) == [*range(60), 64]
-    decoded = {r.doc_id: r.text for r in pieces.decode(spark.createDataFrame(rows)).collect()}
+    best = corpus_pipeline.run(spark, str(tmp_path)).where("rank = 1")
+    decoded = {r.doc_id: r.text for r in pieces.decode(best).collect()}
+    assert best.count() == 61 and sorted(decoded) == [*range(60), 64]
     assert all(decoded[i] == texts[i] for i in range(60))
     assert "AKIA" not in decoded[64] and secret_scan.REPLACEMENT in decoded[64]
