@@ -11,12 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderlens.storage import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2_000_000
+BATCH_BYTES = 4_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in batches of a few megabytes, as ten thousand texts at once can take a lot of memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from orderlens.llm import (
     language_id, language_model, license_scan, line_quality, personal_data, pieces, secret_scan, simhash, source_audit, source_mix,
     token_counts, vector_dedup, whitening)
+from orderlens.llm.common import bound_batches
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table. The session sends it to Python in batches of bounded size from here on."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
