@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import language_id, pieces, secret_scan, simhash, source_mix
-from orderlens.llm.common import saved
+from orderlens.llm.common import bound_batches, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,6 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Segment the texts into pieces."""
+    bound_batches(spark)
     return pieces.encode(docs)
 
 
