@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens import storage
 from orderlens.functions.columns import nan_to_null, parse_date
 from orderlens.operators.prepare import (
     ENRICHED_COLUMNS,
@@ -64,8 +65,22 @@ def missing_values(lines: DataFrame) -> DataFrame:
 
 
 def _duplicate_count(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that equal an earlier row in all ``columns``.
+
+    Digests of all rows are counted first, 16 bytes each. Only rows whose digest occurs again
+    are then compared in full, so the count is exact, but a row that is unique isn't
+    shuffled. The repeated digests are saved to the shared folder, so that their size decides how they meet the rows.
+    """
+    # Zero and negative zero are equal, so they need equal digests.
+    values = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in df.select(*columns).dtypes]
+    digests = {"_digest": F.xxhash64(*values), "_second": F.xxhash64(F.lit("second"), *values)}
+    path = storage.new_run_dir(df.sparkSession, "repeated_rows")
+    (df.select(*[digest.alias(name) for name, digest in digests.items()])
+     .groupBy(*digests).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*digests).write.parquet(path))
+    repeated = df.sparkSession.read.schema("_digest bigint, _second bigint").parquet(path)
     return (
-        df.groupBy(*columns)
+        df.select(*columns).withColumns(digests).join(repeated, list(digests), "left_semi")
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
     )

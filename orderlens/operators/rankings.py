@@ -8,12 +8,12 @@ left out of top-k and sort last in full rankings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import money_sum, percent, to_double
+from orderlens.functions.columns import money_sum, percent, ratio, to_double
 from orderlens.operators import breakdowns, discounts, trends
-from orderlens.operators.prepare import SQL_CLEAN_LINES, clean_measures
+from orderlens.operators.prepare import SQL_CLEAN_LINES, clean_measures, discount_bucket
 from orderlens.tables import ORDER_LINE_COLUMNS
 
 
@@ -110,27 +110,50 @@ def preview_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def business_findings(lines: DataFrame, n: int = 3) -> DataFrame:
-    """Key findings as ``(finding, rank, name, value)`` rows."""
-    tb = top_bottom_subcategories(lines, n).select(
-        F.concat(F.col("side"), F.lit("_subcategory")).alias("finding"),
-        "rank",
-        F.col("sub_category").alias("name"),
-        F.col("profit_margin_pct").alias("value"),
-    )
-    region = best_region(lines).select(
-        F.lit("best_region").alias("finding"), F.lit(1).alias("rank"),
-        F.col("region").alias("name"), F.col("profit_margin_pct").alias("value"))
-    segment = best_segment(lines).select(
-        F.lit("best_segment").alias("finding"), F.lit(1).alias("rank"),
-        F.col("segment").alias("name"), F.col("avg_order_value").alias("value"))
-    breakeven = discounts.breakeven_discount(lines).select(
-        F.lit("breakeven_discount").alias("finding"), F.lit(1).alias("rank"),
-        F.lit(None).cast("string").alias("name"), F.col("breakeven_discount").alias("value"))
-    return (
-        tb.unionByName(region).unionByName(segment).unionByName(breakeven)
-        .withColumn("rank", F.col("rank").cast("int"))
+def _finding_cells(lines: DataFrame) -> DataFrame:
+    """One row whose array ``cells`` has a struct (part, name, bucket, value) for every sub-category, region, segment
+    and discount bucket: the margins, the average order value and the mean profit per line.
+
+    The lines are read once, each counting towards its four cells, and are combined before the
+    shuffle. What is left is bounded by the catalogue.
+    """
+    bucket = F.lit(None).cast("double")
+    cells = [F.struct(F.lit(part).alias("part"), F.col(part).alias("name"), bucket.alias("bucket"))
+             for part in ("sub_category", "region", "segment")]
+    cells.append(F.struct(F.lit("discount").alias("part"), F.lit(None).cast("string").alias("name"), discount_bucket().alias("bucket")))
+    sums = (
+        clean_measures(lines)
+        .select(F.inline(F.array(*cells)), "sales", "profit", "order_id")
+        .where(F.col("name").isNotNull() | F.col("bucket").isNotNull())
+        .groupBy("part", "name", "bucket")
+        .agg(money_sum("sales").alias("_sales"), money_sum("profit").alias("_profit"), F.count("profit").alias("_lines"),
+             F.count_distinct(F.when(F.col("part") == "segment", F.col("order_id"))).alias("_orders"))
     )
+    value = (F.when(F.col("part") == "segment", ratio("_sales", "_orders"))
+             .when(F.col("part") == "discount", F.when(F.col("_lines") > 0, ratio("_profit", "_lines")))
+             .otherwise(percent("_profit", "_sales")))
+    return sums.withColumn("value", value).where(F.col("value").isNotNull()).agg(
+        F.collect_list(F.struct("part", "name", "bucket", "value")).alias("cells"))
+
+
+def business_findings(lines: DataFrame, n: int = 3) -> DataFrame:
+    """Key findings as ``(finding, rank, name, value)`` rows, from one pass over the lines.
+
+    Ties go by name. A finding with fewer candidates has fewer rows; the breakeven discount
+    always has one, with a null value if no discount loses money.
+    """
+    def ranked(finding: str, part: str, sign: int, count: int) -> Column:
+        chosen = F.transform(F.filter("cells", lambda cell: cell.part == part),
+                             lambda cell: F.struct((cell.value * sign).alias("key"), cell["name"].alias("name"), cell.value.alias("value")))
+        return F.transform(F.slice(F.array_sort(chosen), 1, count), lambda cell, i: F.struct(
+            F.lit(finding).alias("finding"), (i + 1).cast("int").alias("rank"), cell["name"].alias("name"), cell.value.alias("value")))
+
+    losing = F.transform(F.filter("cells", lambda cell: (cell.part == "discount") & (cell.value < 0)), lambda cell: cell.bucket)
+    breakeven = F.struct(F.lit("breakeven_discount").alias("finding"), F.lit(1).alias("rank"),
+                         F.lit(None).cast("string").alias("name"), F.array_min(losing).alias("value"))
+    return _finding_cells(lines).select(F.inline(F.concat(
+        ranked("top_subcategory", "sub_category", -1, n), ranked("bottom_subcategory", "sub_category", 1, n),
+        ranked("best_region", "region", -1, 1), ranked("best_segment", "segment", -1, 1), F.array(breakeven))))
 
 
 def aggregation_stats(lines: DataFrame) -> DataFrame:

@@ -345,10 +345,10 @@ def export_aggregation_results(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """Write the region-category-segment and monthly running-total tables as CSV data sets.
 
-    Without ``output_dir`` the data sets go to a new folder of this run under
-    the session's shared folder, written in overwrite mode. A caller's own
-    ``output_dir`` must not hold these data sets yet: this library does not
-    delete folders it did not create. Returns the row count of each written set.
+    A second run into the same ``output_dir`` replaces the first: its data sets are
+    the newest version there, the one that ``csv_files.published_csv`` names. Without
+    ``output_dir`` they go to a new folder of this run under the session's
+    shared folder. Returns the row count of each written set.
     """
     lines = _lines(spark, tables_dir)
     target = output_dir or storage.new_run_dir(spark, "aggregation_results")
@@ -359,7 +359,6 @@ def export_aggregation_results(spark: SparkSession, tables_dir: str,
             "monthly": trends.monthly_running_total(lines),
         },
         target,
-        replace=output_dir is None,
     )
 
 

@@ -19,10 +19,13 @@ EXPONENT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """``file_id`` and ``records`` (texts, the header first, without empty lines) of every file."""
+    """``file_id`` and ``records`` (texts, the header first, without empty lines) of every file.
+
+    A line with nothing but a carriage return is empty too.
+    """
     files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.col("file_id").cast("bigint").alias("file_id"), F.regexp_extract_all(
-        F.decode("content", encoding), F.lit(RECORD_PATTERN), F.lit(0)).alias("records"))
+    return files.select(F.col("file_id").cast("bigint").alias("file_id"), F.filter(F.regexp_extract_all(
+        F.decode("content", encoding), F.lit(RECORD_PATTERN), F.lit(0)), lambda record: record != "\r").alias("records"))
 
 
 def _header() -> Column:

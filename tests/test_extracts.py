@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import tables_dir
 from plain_extract_reader import parse
+from orderlens.sources import csv_exports
 from orderlens.plans import jobs
 from orderlens.sources import extracts
 from orderlens.sources.csv_files import read_csv_inferred
@@ -105,3 +106,13 @@ def test_inferred_types_of_a_csv_folder(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("Name,Size\nJosé,3\nb,4\n".encode("latin-1"))
     df = read_csv_inferred(spark, str(tmp_path))
     assert df.dtypes == [("Name", "string"), ("Size", "int")] and {r.Name for r in df.collect()} == {"José", "b"}
+
+
+def test_files_that_start_with_an_empty_line(spark, tmp_path):
+    """The header is the first record with content, whatever ends the lines."""
+    for file_id, end in ((1, "\r\n"), (2, "\n")):
+        folder = tmp_path / f"file_id={file_id}"
+        folder.mkdir()
+        (folder / "export.csv").write_bytes(end.join(["", "", "Row ID,Sales", "", "7,1.5", "8,2", ""]).encode())
+    rows = csv_exports.read_files(spark, str(tmp_path)).collect()
+    assert {r.file_id: [record.strip() for record in r.records] for r in rows} == dict.fromkeys((1, 2), ["Row ID,Sales", "7,1.5", "8,2"])

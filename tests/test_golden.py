@@ -215,3 +215,41 @@ def test_order_totals_shares_and_flags(ten):
     assert totals == {"O1": 300, "O2": 400, "O3": 50, "O4": 300, "O5": 600, "O6": 100, "O7": 0}
     margins = [r.line_margin_pct for r in prepare.line_margin_nullable(ten).orderBy("row_id").collect()]
     assert margins == [25, 40, -20, 40, 10, -30, -10, 40, 40, None]
+
+
+def test_business_findings(ten):
+    rows = {(r.finding, r["rank"]): (r.name, r.value) for r in rankings.business_findings(ten).collect()}
+    value = {k: v for k, (_, v) in rows.items()}
+    assert {k: n for k, (n, _) in rows.items()} == {
+        ("top_subcategory", 1): "Paper", ("top_subcategory", 2): "Labels", ("top_subcategory", 3): "Phones",
+        ("bottom_subcategory", 1): "Bookcases", ("bottom_subcategory", 2): "Tables", ("bottom_subcategory", 3): "Phones",
+        ("best_region", 1): "South", ("best_segment", 1): "Corporate", ("breakeven_discount", 1): None}
+    assert value["top_subcategory", 1] == 40 and value["bottom_subcategory", 1] == -30
+    assert value["best_region", 1] == 40 and value["best_segment", 1] == pytest.approx(333.3333, abs=1e-4)
+    assert value["breakeven_discount", 1] == 0.3
+    assert [tuple(r) for r in rankings.business_findings(ten.limit(0)).collect()] == [("breakeven_discount", 1, None, None)]
+
+
+def test_duplicates_of_odd_values(ten):
+    """Null equals null, NaN equals NaN and zero equals negative zero; a value in another column is another row."""
+    odd = ten.where("row_id = 1").drop("sales", "customer_name", "segment")
+    copies = [("NaN", None, "x"), ("NaN", None, "x"), ("0.0", "x", None), ("-0.0", "x", None), ("0.0", None, "x"), ("0.0", "x ", None)]
+    rows = odd.join(ten.sparkSession.createDataFrame(copies, "s string, customer_name string, segment string")).withColumn(
+        "sales", F.col("s").cast("double"))
+    assert profiling.duplicate_rows(rows).collect()[0][0] == 2
+    assert profiling.duplicate_rows(rows.limit(0)).collect()[0][0] == 0
+
+
+def test_headline_figures_and_filters(ten):
+    r = breakdowns.data_summary(ten).collect()[0]
+    assert (r.total_revenue, r.total_profit, r.total_orders, r.total_customers) == (1750, -65, 7, 5)
+    assert r.avg_order_value == 250 and (str(r.date_min), str(r.date_max)) == ("2014-01-10", "2017-11-11")
+    shares = {r.category: r.share_pct for r in trends.category_share(ten).collect()}
+    assert shares == pytest.approx({"Technology": 28.5714, "Furniture": 57.1429, "Office Supplies": 14.2857}, abs=1e-4)
+    flags = [r.flag for r in prepare.profit_loss_flag(ten).orderBy("row_id").collect()]
+    assert [f == "Loss" for f in flags] == [False, False, True, False, False, True, True, False, False, False]
+    points = discounts.discount_profit_points(ten)
+    assert points.count() == 10 and {r.breakeven_discount for r in points.collect()} == {0.3}
+    assert [r.row_id for r in rankings.preview_rows(ten, 3).collect()] == [1, 2, 3]
+    tiers = sorted((r.customers, r.revenue, round(r.revenue_share, 4)) for r in customers.customer_concentration(ten).collect())
+    assert tiers == [(1, 600, 34.2857), (4, 1150, 65.7143)]
