@@ -142,10 +142,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.where("doc_id is not null").select("doc_id", "text", key[1].alias("_text"))
     prints = saved(fingerprints(rows, SHINGLE_WORDS, "_text"), "fingerprints")
     texts = prints.join(_classes(prints), "bits").groupBy("component_id", "doc_id", "_text").agg(F.count("*").alias("rows"))
-    first = texts.where("doc_id = component_id").groupBy("component_id").agg(F.min("_text").alias("first"))
+    # Only rows with the id of their group are compared, so no task meets a whole group.
+    first = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("_text"))).over(Window.partitionBy("doc_id"))
     # Once saved, their sizes are known, and small tables are sent to the documents instead of shuffling them.
-    dropped = saved(texts.join(first, "component_id").where("doc_id != component_id or _text != first or rows > 1").select(
-        F.col("doc_id").alias("_id"), "_text", ((F.col("doc_id") == F.col("component_id")) & (F.col("_text") == F.col("first"))).alias("_first")),
+    dropped = saved(texts.withColumn("first", first).where("doc_id != component_id or _text != first or rows > 1").select(
+        F.col("doc_id").alias("_id"), "_text", F.expr("doc_id = component_id and _text = first").alias("_first")),
         "fingerprints")
     same = (key[0] == F.col("_id")) & (key[1] == F.col("_text"))
     repeated = docs.join(dropped.where("_first"), same, "left_semi").withColumns({"_id": key[0], "_text": key[1]})
