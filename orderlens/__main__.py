@@ -2,8 +2,8 @@
 
     python -m orderlens JOB TABLES_DIR [--out PATH] [--format parquet|csv|show]
 
-JOB is any function of ``orderlens.plans.jobs`` (for example ``kpi_metrics`` or
-``region_category_segment``); TABLES_DIR holds the input tables. Without
+JOB is ``refresh_sales_reports`` or any function of ``orderlens.plans.jobs`` (for example
+``kpi_metrics`` or ``region_category_segment``); TABLES_DIR holds the input tables. Without
 ``--out`` the first rows are printed. The session comes from ``spark-submit``
 or the environment; this entry point sets no Spark configuration.
 """
@@ -15,7 +15,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans import jobs
+from orderlens.plans import jobs, refresh
 from orderlens.sources.csv_files import CSV_OPTIONS
 
 
@@ -23,7 +23,7 @@ def available_jobs() -> dict:
     return {
         name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
-    }
+    } | {"refresh_sales_reports": refresh.refresh_sales_reports}
 
 
 def main(argv: list[str] | None = None) -> None:
