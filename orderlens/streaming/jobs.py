@@ -84,18 +84,18 @@ def _run_available(writer, state_dir: str, query: str, every: str | None = None)
 # --- export files -----------------------------------------------------------
 
 def _parse_batch(store: BatchStore, batch: DataFrame, batch_id: int, headers_name: str):
-    """Parse one micro-batch; returns typed lines, bad lines and the header snapshot to keep.
+    """Parse one micro-batch; returns typed lines, bad lines and the headers that came with it.
 
-    Headers are kept as a cumulative snapshot (earlier headers plus this
-    batch's), so each batch reads one small state file however long the
-    stream has run.
+    Each header is stored once, with the batch it came in. Earlier headers are read only for
+    files that a batch continues, so a batch costs the same however long the stream has run.
     """
-    earlier = store.latest_before(headers_name, EXTRACT_LINE_SCHEMA, batch_id)
+    headers = batch.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
+    continued = batch.groupBy("file_id").agg(F.min("line_no").alias("_first")).where(F.col("_first") > 1)
+    earlier = None
+    if not continued.isEmpty():
+        earlier = store.read(headers_name, EXTRACT_LINE_SCHEMA, before=batch_id).join(
+            continued, "file_id", "left_semi")
     typed, bad = parse_extract_lines(batch, earlier)
-    headers = (
-        batch.where(F.col("line_no") == 1).select("file_id", "line_no", "text")
-        .unionByName(earlier).distinct()
-    )
     return typed, bad, headers
 
 

@@ -6,6 +6,7 @@ import tempfile
 from orderlens.operators import breakdowns, trends
 from orderlens.sources import extracts
 from orderlens.streaming import jobs as streaming
+from orderlens.streaming.batch_store import BatchStore
 from orderlens.tables import ORDER_LINE_SCHEMA
 
 
@@ -90,6 +91,9 @@ def test_extract_streams_match_batch_parse(spark):
     assert got == want and len(got) == 6
     bad = sorted(tuple(r) for r in streaming.current_quarantine(spark, state).collect())
     assert [(b[0], b[1]) for b in bad] == [(2, 4)]
+    # Each header is kept once, also that of the file split across arrivals.
+    kept = BatchStore(spark, state).read("ingest_headers", schema)
+    assert sorted((h.file_id, h.line_no) for h in kept.collect()) == [(1, 1), (2, 1), (3, 1)]
 
     monthly = {r["year_month"]: tuple(r)[1:] for r in
                streaming.current_watermarked_monthly_sales(spark, state).collect()}
