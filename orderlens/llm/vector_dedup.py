@@ -6,18 +6,22 @@ search probes every list whose centroid could be the nearest one of a vector nea
 adds up tabulated subspace distances to the codes of the list, and computes the exact cosine
 for what comes close.
 
-Lists are cut into blocks, so a list with a third of all vectors is shared out among many
-tasks. Equal vectors are searched once, and a block returns numbers of links and a spanning
+Long lists have a second level: cells around centroids learnt from the list's own members,
+probed in the same way. So a vector meets about as many others however many there are. What
+is still long, such as thousands of vectors that are all alike, is cut into blocks and
+shared out among many tasks. Equal vectors are searched once, and a block returns numbers of links and a spanning
 forest of them, never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.common import saved
 from orderlens.llm.components import connected_components
@@ -29,10 +33,16 @@ SUBSPACES = 16
 CODES = 64
 SAMPLE = 20_000
 BLOCK_ROWS = 2048
+# Most cells of a list, and members that they are learnt from. With 1024 lists, cells only
+# start to get longer than half a block beyond a billion vectors.
+MAX_CELLS = 1024
+CELL_SAMPLE = 10_000
 # The code distance of a pair may exceed the largest wanted one by so much.
 SLACK = 0.35
 # Probes cover this many standard deviations of what moving to a near vector changes.
 PROBE_DEVIATIONS = 2.25
+# Cells lie closer together than lists, often within one group of near vectors.
+CELL_DEVIATIONS = 3.0
 
 
 class Quantiser(NamedTuple):
@@ -84,8 +94,9 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def probes(x: np.ndarray, coarse: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of vector and list to search.
+def probes(x: np.ndarray, coarse: np.ndarray, min_cosine: float,
+           deviations: float = PROBE_DEVIATIONS) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of vector and list (or cell) to search.
 
     A vector at the largest wanted distance r changes the difference of the squared distances
     to two centroids by 2 r times their distance times the cosine of the angle between, which
@@ -96,7 +107,7 @@ def probes(x: np.ndarray, coarse: np.ndarray, min_cosine: float) -> tuple[np.nda
     distance = squares - 2 * x @ coarse.T
     nearest = distance.argmin(axis=1)
     apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * coarse @ coarse.T, 0))
-    reach = 2 * np.sqrt(2 - 2 * min_cosine) * PROBE_DEVIATIONS / np.sqrt(x.shape[1])
+    reach = 2 * np.sqrt(2 - 2 * min_cosine) * deviations / np.sqrt(x.shape[1])
     return np.nonzero(distance - distance.min(axis=1, keepdims=True) <= reach * apart[nearest] + 1e-12)
 
 
@@ -125,7 +136,7 @@ def search_block(queries: pd.DataFrame, members: pd.DataFrame, model: Quantiser,
     here, there = queries["node"].to_numpy(), members["node"].to_numpy()
     x, y = _matrix(queries["unit"]), _matrix(members["unit"])
     codes = np.stack([np.frombuffer(c, np.uint8) for c in members["codes"]])
-    residual = x - model.coarse[int(members["list"].iloc[0])]
+    residual = x - model.coarse[int(members["cell"].iloc[0]) // MAX_CELLS]
     distance = np.zeros((len(x), len(y)))
     for s, (columns, words) in enumerate(zip(model.columns, model.words)):
         tabulated = ((residual[:, None, columns] - words[None]) ** 2).sum(axis=2)
@@ -146,14 +157,17 @@ def search_block(queries: pd.DataFrame, members: pd.DataFrame, model: Quantiser,
                          "root": pd.array(np.concatenate([here[linked], nodes[root]]), dtype="Int64")})
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample: int = SAMPLE) -> DataFrame:
+def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample: int = SAMPLE,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links and near-duplicate group of every row of ``vec_id``, ``embedding``.
 
     Returns ``vec_id``, ``n_links`` (other vectors with a cosine of ``min_cosine`` or more,
     copies included), ``component_id`` (smallest vec_id reachable) and ``kept``. Vectors that
     are null, empty, zero, or hold null or non-finite numbers link with nothing, nor do
     vectors of different width. The quantiser learns from at most ``sample`` vectors; all
-    vectors are encoded and searched. Other columns are ignored.
+    vectors are encoded and searched. Lists of more than ``block_rows`` vectors are split into
+    cells of about half as many. Repeated rows count as vectors of their own. An empty table
+    gives an empty result. Other columns are ignored.
     """
     spark = vectors.sparkSession
     numbers = F.col("embedding").cast("array<double>")
@@ -166,7 +180,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     groups, counts = [], []
     for (width,) in classes.select(F.size("numbers")).distinct().collect():  # one model per vector width
-        found = _search(classes.where(F.size("numbers") == width), min_cosine, sample)
+        found = _search(classes.where(F.size("numbers") == width), min_cosine, sample, block_rows)
         counts.append(found.groupBy("node").agg(F.sum("links").alias("links")))
         groups.append(found.where("node != root").select("node", "root"))
     if not groups:
@@ -183,8 +197,32 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
         (F.col("vec_id") == component).alias("kept"))
 
 
-def _search(classes: DataFrame, min_cosine: float, sample: int) -> DataFrame:
-    """``node``, ``links``, ``root`` for vectors of one width. More vectors get more lists, then longer ones."""
+def _to_cells(rows: DataFrame, cells: DataFrame, parts: Column, choose: Callable) -> DataFrame:
+    """Rows of long lists with the ``cell`` of their list that ``choose`` picks, once for each.
+
+    ``cells`` has a row per list with its centroids. A list's rows are dealt to ``parts`` groups,
+    each of which gets a copy of that row.
+    """
+    fields = [f for f in rows.schema if f.name != "list"]
+    names = [f.name for f in fields]
+
+    def assign(key: tuple, part: pd.DataFrame, centroids: pd.DataFrame) -> pd.DataFrame:
+        found = [part.iloc[:0][names].assign(cell=np.zeros(0, np.int32))]
+        for start in range(0, len(part), 1000):
+            some = part.iloc[start:start + 1000]
+            x = _matrix(some["unit"])
+            row, own = choose(x, np.frombuffer(centroids["centroids"].iloc[0]).reshape(-1, x.shape[1]))
+            found.append(some.iloc[row][names].assign(cell=(key[0] * MAX_CELLS + own).astype(np.int32)))
+        return pd.concat(found, ignore_index=True)
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(F.lit("cell"), "node"), parts).cast("int"))
+    copies = cells.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.groupBy("list", "part").cogroup(copies.groupBy("list", "part")).applyInPandas(
+        assign, StructType(fields).add("cell", "integer"))
+
+
+def _search(classes: DataFrame, min_cosine: float, sample: int, block_rows: int) -> DataFrame:
+    """``node``, ``links``, ``root`` for vectors of one width. More vectors get more lists, then more cells."""
     spark = classes.sparkSession
     lists = min(MAX_LISTS, 1 + classes.count() // VECTORS_PER_LIST)
     some = classes.orderBy(F.xxhash64("node"), "node").limit(sample).select("numbers").toPandas()
@@ -202,27 +240,49 @@ def _search(classes: DataFrame, min_cosine: float, sample: int) -> DataFrame:
 
     indexed = saved(classes.mapInPandas(
         index, "node long, copies long, list int, codes binary, unit binary"), "vectors")
-    sizes = indexed.groupBy("list").agg(F.count("*").alias("n")).toPandas()  # a row per list
-    blocks = np.ones(lists, dtype=np.int64)
-    blocks[sizes["list"]] = -(-sizes["n"] // BLOCK_ROWS)
 
-    def probe(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            row, own = probes(_matrix(batch["unit"]), model.value.coarse, min_cosine)
-            yield pd.DataFrame({"node": batch["node"].to_numpy()[row], "list": own.astype(np.int32),
-                                "unit": batch["unit"].to_numpy()[row]})
-
-    block_count = F.array(*[F.lit(int(b)) for b in blocks])
-    place = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "node"), n).cast("int")
-    n_blocks = F.get(block_count, F.col("list"))
-    members = indexed.select("*", place("member", n_blocks).alias("block"))
-    # Queries are cut up in the same way, and every part of them meets every block of the list.
-    part = place("query", n_blocks)
-    asked = indexed.select("node", "unit").mapInPandas(probe, "node long, list int, unit binary").select(
-        "*", part.alias("part"), F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))).alias("block"))
-    held = members.select("*", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))).alias("part"))
+    def asked_of(wanted: np.ndarray) -> DataFrame:
+        """Every vector with each list among ``wanted`` that it must search."""
+        def probe(batches):
+            for batch in batches:
+                if len(batch):
+                    row, own = probes(_matrix(batch["unit"]), model.value.coarse, min_cosine)
+                    row, own = row[wanted[own]], own[wanted[own]]
+                    yield pd.DataFrame({"node": batch["node"].to_numpy()[row], "list": own.astype(np.int32),
+                                        "unit": batch["unit"].to_numpy()[row]})
+        return indexed.select("node", "unit").mapInPandas(probe, "node long, list int, unit binary")
+
+    counted = indexed.groupBy("list").agg(F.count("*").alias("n")).toPandas()  # a row per list
+    size = np.zeros(lists, dtype=np.int64)
+    size[counted["list"]] = counted["n"]
+    long = size > block_rows
+    whole = lambda rows: rows.withColumn("cell", F.col("list") * MAX_CELLS).drop("list")
+    of_list = lambda values: F.get(F.array(*[F.lit(v) for v in values.tolist()]), F.col("list"))
+    members, asked = whole(indexed.where(~of_list(long))), whole(asked_of(~long))
+    if long.any():
+        def fit_cells(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+            wanted = min(MAX_CELLS, -(-2 * int(size[key[0]]) // block_rows))
+            return pd.DataFrame({"list": [key[0]], "centroids": [kmeans(_matrix(part["unit"]), wanted).tobytes()]})
+
+        split = indexed.where(of_list(long))
+        # The hash keeps about as many members of each list as the sample is to hold.
+        drawn = split.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), of_list(size)) < CELL_SAMPLE)
+        cells = saved(drawn.select("list", "unit").groupBy("list").applyInPandas(
+            fit_cells, "list int, centroids binary"), "vectors")
+        parts = of_list(-(-size // block_rows)).cast("int")
+        members = saved(members.unionByName(_to_cells(
+            split, cells, parts, lambda x, c: (np.arange(len(x)), _nearest(x, c)))), "vectors")
+        asked = asked.unionByName(_to_cells(
+            asked_of(long), cells, parts, lambda x, c: probes(x, c, min_cosine, CELL_DEVIATIONS)))
+
+    # At most MAX_LISTS * MAX_CELLS short rows.
+    blocks = F.broadcast(members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
+    place = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "node"), F.col("blocks")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Queries are cut up in the same way, and every part of them meets every block of the cell.
+    asked = asked.join(blocks, "cell").select("node", "unit", "cell", place("query").alias("part"), each.alias("block"))
+    held = members.join(blocks, "cell").select(
+        "node", "copies", "codes", "unit", "cell", place("member").alias("block"), each.alias("part"))
 
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(block):
@@ -230,6 +290,6 @@ def _search(classes: DataFrame, min_cosine: float, sample: int) -> DataFrame:
         parts = [search_block(queries.iloc[i:i + 512], block, model.value, min_cosine) for i in range(0, len(queries), 512)]
         return pd.concat(parts, ignore_index=True)
 
-    keys = ["list", "part", "block"]
+    keys = ["cell", "part", "block"]
     return saved(asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(
         compare, "node long, links long, root long"), "vectors")

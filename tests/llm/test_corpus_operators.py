@@ -280,6 +280,26 @@ def test_vector_links_against_brute_force(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(odd)))
 
 
+def test_long_lists_of_vectors_are_split_into_cells(spark):
+    """Links and groups of lists with a second level, against all pairs; one group is far longer than a cell."""
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(700, 32))
+    copies = np.concatenate([np.full(300, 0), np.repeat(np.arange(1, 200), 4)])
+    vectors = np.concatenate([base, base[copies] + rng.normal(size=(len(copies), 32)) * 0.15])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    group = np.arange(len(unit))
+    while (new := np.where(linked, group, len(unit)).min(axis=1)).tolist() != group.tolist():
+        group = new
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = sorted(vector_dedup.near_duplicates(table, block_rows=40).collect())
+    links = np.array([r.n_links for r in got])
+    wanted = linked.sum(axis=1) - 1
+    assert (links <= wanted).all() and links.sum() >= 0.97 * wanted.sum(), (links.sum(), wanted.sum())
+    assert np.mean([r.component_id == g for r, g in zip(got, group)]) > 0.98
+    assert all(r.kept == (r.component_id == r.vec_id) for r in got)
+
+
 def test_segmentations_against_all_ways():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         vocab = pieces.vocabulary(f.read())
