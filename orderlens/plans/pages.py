@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import money_sum, percent, ratio, to_double
 from orderlens.functions.formatting import currency, percent_text, signed_percent_text
 from orderlens.operators import (
     breakdowns,
@@ -32,6 +33,7 @@ from orderlens.operators import (
     reports,
     trends,
 )
+from orderlens.operators.prepare import clean_measures
 from orderlens.operators.selections import filter_selection
 
 PAGE_COLUMNS = ["section", "item", "label", "metric", "value", "text"]
@@ -41,19 +43,23 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _shown(metrics: list[tuple[str, Column, Column]]) -> Column:
+    """The metrics of a row as an array of (metric, value, text)."""
+    return F.array(*[
+        F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"),
+                 text.cast("string").alias("text"))
+        for name, value, text in metrics
+    ])
+
+
 def _section(df: DataFrame, section: str, label: Column, metrics: list[tuple[str, Column, Column]],
              order: list[Column] | None = None, item: Column | None = None) -> DataFrame:
     """Unpivot ``metrics`` (name, value, display text) of each row of a small result."""
     if item is None:
         item = F.row_number().over(Window.orderBy(*(order or [label])))
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"),
-                 text.cast("string").alias("text"))
-        for name, value, text in metrics
-    ])
     return df.select(
         F.lit(section).alias("section"), item.cast("bigint").alias("item"),
-        label.cast("string").alias("label"), F.explode(cells).alias("_m"),
+        label.cast("string").alias("label"), F.explode(_shown(metrics)).alias("_m"),
     ).select("section", "item", "label", "_m.metric", "_m.value", "_m.text")
 
 
@@ -112,33 +118,53 @@ def _flag(c: str) -> Column:
 
 
 def category_region_page(lines: DataFrame, years=None, categories=None, regions=None) -> DataFrame:
-    """Category, sub-category, region and segment breakdowns with shares and profit-or-loss flags."""
+    """Category, sub-category, region and segment breakdowns with shares and profit-or-loss flags.
+
+    The lines are read once: each counts towards its category, sub-category, region and
+    segment, and these are combined before the shuffle. All later steps work on one row per
+    catalogue or region value.
+    """
     sel = filter_selection(lines, years, categories, regions)
-    category = _section(
-        trends.category_share(sel), "category", F.col("category"),
-        [_money("sales"), _money("profit"), _count("line_count"), _pct("profit_margin_pct"),
-         _pct("share_pct"), ("flag", F.lit(None), _flag("profit_margin_pct"))],
-        order=[F.col("sales").asc(), F.col("category")],
-    )
-    subcategory = _section(
-        breakdowns.subcategory_margin(sel), "sub_category", F.col("sub_category"),
-        [_money("sales"), _money("profit"), _pct("profit_margin_pct"),
-         ("flag", F.lit(None), _flag("profit_margin_pct"))],
-        order=[F.col("profit_margin_pct").asc_nulls_last(), F.col("sub_category")],
-    )
-    region = _section(
-        breakdowns.region_analysis(sel), "region", F.col("region"),
-        [_money("sales"), _money("profit"), _count("orders"), _count("customers"),
-         _pct("profit_margin_pct"), ("flag", F.lit(None), _flag("profit_margin_pct"))],
-        order=[F.col("profit_margin_pct").asc_nulls_last(), F.col("region")],
-    )
-    segment = _section(
-        breakdowns.segment_analysis(sel), "segment", F.col("segment"),
-        [_money("sales"), _money("profit"), _count("orders"), _money("avg_order_value", 2),
-         _pct("profit_margin_pct")],
-        order=[F.col("segment")],
+    section, label = F.col("section"), F.col("label")
+    sums = (
+        clean_measures(sel)
+        .select(
+            F.inline(F.array(*[
+                F.struct(F.lit(c).alias("section"), F.col(c).alias("label"))
+                for c in ("category", "sub_category", "region", "segment")
+            ])),
+            "sales", "profit", "order_id", "customer_name",
+        )
+        .where(label.isNotNull())
+        .groupBy("section", "label")
+        .agg(
+            money_sum("sales").alias("_sales"),
+            money_sum("profit").alias("_profit"),
+            F.count("order_id").alias("line_count"),
+            F.count_distinct(F.when(section.isin("region", "segment"), F.col("order_id"))).alias("orders"),
+            F.count_distinct(F.when(section == "region", F.col("customer_name"))).alias("customers"),
+        )
+    )
+    measured = sums.select(
+        "section", "label", "line_count", "orders", "customers",
+        to_double("_sales").alias("sales"),
+        to_double("_profit").alias("profit"),
+        percent("_profit", "_sales").alias("profit_margin_pct"),
+        percent("_sales", F.sum("_sales").over(Window.partitionBy("section"))).alias("share_pct"),
+        ratio("_sales", "orders").alias("avg_order_value"),
+    )
+    # Categories are listed by sales, segments by name, the others by margin.
+    key = F.when(section == "category", F.col("sales")).when(section != "segment", F.col("profit_margin_pct"))
+    totals = [_money("sales"), _money("profit")]
+    margin, flag = _pct("profit_margin_pct"), ("flag", F.lit(None), _flag("profit_margin_pct"))
+    shown = (
+        F.when(section == "category", _shown([*totals, _count("line_count"), margin, _pct("share_pct"), flag]))
+        .when(section == "sub_category", _shown([*totals, margin, flag]))
+        .when(section == "region", _shown([*totals, _count("orders"), _count("customers"), margin, flag]))
+        .otherwise(_shown([*totals, _count("orders"), _money("avg_order_value", 2), margin]))
     )
-    return _union([category, subcategory, region, segment])
+    item = F.row_number().over(Window.partitionBy("section").orderBy(key.asc_nulls_last(), label))
+    return measured.select("section", item.cast("bigint").alias("item"), "label", F.inline(shown))
 
 
 def discount_impact_page(lines: DataFrame, years=None, categories=None, regions=None) -> DataFrame:

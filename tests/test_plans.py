@@ -85,6 +85,7 @@ def test_selections_do_not_shuffle_single_lines(spark, job):
     assert by_cell and all("HashAggregate" in plan[i + 1] for i in by_cell)
 
 
-@pytest.mark.parametrize("job", [jobs.ranked_breakdowns, jobs.dimension_values, jobs.business_findings], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.ranked_breakdowns, jobs.dimension_values, jobs.business_findings,
+                                 jobs.category_region_page], ids=lambda j: j.__name__)
 def test_lines_are_read_once(spark, job):
     assert _plan(job(spark, tables_dir("sf0.001"))).count("FileScan parquet") == 1
