@@ -23,9 +23,11 @@ from orderlens.operators import (
     loyalty,
     model,
     prepare,
+    pricing,
     profiling,
     rankings,
     reports,
+    revisions,
     selections,
     trends,
 )
@@ -267,6 +269,20 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.quality_report(_lines(spark, tables_dir))
 
 
+# --- prices and discounts by product ---------------------------------------
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.price_outliers(_lines(spark, tables_dir))
+
+
+def discount_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.discount_effects(_lines(spark, tables_dir))
+
+
+def profit_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.profit_change_drivers(_lines(spark, tables_dir))
+
+
 # --- dashboard selections ------------------------------------------------
 
 # The dashboard's example selection: two order years, every category, two regions.
@@ -443,6 +459,11 @@ def quarantined_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return extracts.quarantined_extract_lines(tables.extract_lines(spark, tables_dir))
 
 
+def monthly_sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.monthly_sales_revisions(
+        extracts.load_order_extracts(tables.extract_lines(spark, tables_dir)))
+
+
 # --- dashboard pages --------------------------------------------------------
 
 def executive_summary_page(spark: SparkSession, tables_dir: str) -> DataFrame:
