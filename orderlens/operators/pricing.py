@@ -26,7 +26,7 @@ def price_outliers(lines: DataFrame, factor: float = 2.0) -> DataFrame:
         .where(F.col("list_price").isNotNull())
         .dropDuplicates(["row_id"])
     )
-    usual = exact_quantiles(priced, "product_name", "list_price", [0.5]).select(
+    usual = exact_quantiles(priced, "product_name", "list_price", [0.5], few_groups=False).select(
         "product_name", F.col("quantile").alias("usual_price"))
     price, median = F.col("list_price"), F.col("usual_price")
     return priced.join(usual, "product_name").where((price < median / factor) | (price > median * factor)).select(

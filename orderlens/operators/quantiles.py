@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from orderlens.operators.ordering import global_rank
 
 
-def exact_quantiles(values: DataFrame, group_col: str, value_col: str, probs: list[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, group_col: str, value_col: str, probs: list[float],
+                    few_groups: bool = True) -> DataFrame:
     """Quantiles of ``value_col`` per ``group_col`` over non-null values.
 
-    Returns ``(group_col, prob, quantile)``; groups without values have no rows.
+    Returns ``(group_col, prob, quantile)``; groups without values have no rows. Unset
+    ``few_groups`` where the number of groups grows with the data: their target positions are
+    then broadcast only if Spark measures them as small.
     """
     counts = (
         values.where(F.col(value_col).isNotNull())
@@ -63,7 +66,7 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str, probs: li
     )
     targets = targets.withColumnRenamed(group_col, "_target_group")
     ranked = ranked.withColumnRenamed(value_col, "_value")
-    hit = F.broadcast(targets).join(
+    hit = (F.broadcast(targets) if few_groups else targets).join(
         ranked,
         (F.col("_target_group") == F.col(group_col))
         & (F.col("_from") <= F.col("at"))
