@@ -116,3 +116,12 @@ def test_files_that_start_with_an_empty_line(spark, tmp_path):
         (folder / "export.csv").write_bytes(end.join(["", "", "Row ID,Sales", "", "7,1.5", "8,2", ""]).encode())
     rows = csv_exports.read_files(spark, str(tmp_path)).collect()
     assert {r.file_id: [record.strip() for record in r.records] for r in rows} == dict.fromkeys((1, 2), ["Row ID,Sales", "7,1.5", "8,2"])
+
+
+def test_column_types_of_a_large_file(spark, tmp_path):
+    """Memory grows with a file's size, not with its size times its records."""
+    folder = tmp_path / "file_id=1"
+    folder.mkdir()
+    (folder / "export.csv").write_text("Size,Note\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(8000)))
+    types = jobs.csv_export_types(spark, str(tmp_path)).orderBy("position").collect()
+    assert [tuple(r) for r in types] == [(1, 1, "Size", 8000, "bigint"), (1, 2, "Note", 8000, "string")]
