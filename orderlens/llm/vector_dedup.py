op7_embedding_near_dedup: find the peak of a vector once, not once per number

Symptom: Near-duplicate search of embeddings spent most of its CPU time in the JVM before and after the search itself, just on scaling the vectors.
Evidence: On 51,282 vectors it took 2,824 CPU seconds per input GB, 1,827 of them JVM CPU. The plan divided every number by array_max over the whole vector, written out inside the loop, so the work grew with the square of the vector's width; the filter did it once more.
Fix: The peak is a column of its own, and rows are filtered by a flag that needs no scaled numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 334 -> 431 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 4270 -> 2423 s, shuffle 16.56 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 74 -> 78 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 0.6 GB of input CPU 316 -> 357 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -157,6 +157,22 @@ def search_block(queries: pd.DataFrame, members: pd.DataFrame, model: Quantiser,
                          "root": pd.array(np.concatenate([here[linked], nodes[root]]), dtype="Int64")})
 
 
+def scaled(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, whether a vector is ``sound``, and its ``numbers`` divided by the largest, null if it isn't.
+
+    The largest is a column of its own, so it is found once for each vector and not again for
+    each of its numbers. Filter by ``sound`` for the same reason: Spark would work out a
+    condition on ``numbers`` in full before it reads them.
+    """
+    # A null counts as infinite, and Spark takes NaN for the largest of all numbers.
+    size = lambda v: F.coalesce(F.abs(v), F.lit(float("inf")))
+    measured = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("numbers")
+                              ).withColumn("peak", F.array_max(F.transform("numbers", size)))
+    sound = (F.col("peak") > 0) & (F.col("peak") < float("inf"))
+    return measured.select("vec_id", sound.alias("sound"), F.when(
+        sound, F.transform("numbers", lambda v: v / F.col("peak") + 0.0)).alias("numbers"))
+
+
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample: int = SAMPLE,
                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links and near-duplicate group of every row of ``vec_id``, ``embedding``.
@@ -170,13 +186,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
     gives an empty result. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
-    peak = F.array_max(F.transform(numbers, F.abs))
-    sound = (F.size(numbers) > 0) & ~F.exists(numbers, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & (peak > 0)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.when(sound, F.transform(numbers, lambda v: v / peak + 0.0)).alias("numbers"))
+    rows = scaled(vectors)
     # Equal vectors, and those that differ by a factor in an exact way, are searched once.
-    classes = saved(rows.where("numbers is not null").groupBy("numbers").agg(
+    classes = saved(rows.where("sound").groupBy("numbers").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     groups, counts = [], []
     for (width,) in classes.select(F.size("numbers")).distinct().collect():  # one model per vector width

@@ -280,6 +280,19 @@ def test_vector_links_against_brute_force(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(odd)))
 
 
+def test_vectors_are_scaled_by_a_peak_found_once(spark):
+    nan, inf = float("nan"), float("inf")
+    vectors = [[2.0, -4.0], [-0.0, 1.0], [0.0, 0.0], [], None, [None, 1.0], [nan, 1.0], [1.0, -inf], [2.0, -4.0], [None]]
+    table = spark.createDataFrame([*enumerate(vectors), (None, [3.0])], "vec_id long, embedding array<float>")
+    rows = vector_dedup.scaled(table)
+    got = [r.numbers for r in rows.collect()]
+    assert got == [[0.5, -1.0], [0.0, 1.0], None, None, None, None, None, None, [0.5, -1.0], None, [1.0]]
+    assert str(got[1]) == "[0.0, 1.0]" and rows.where("sound").count() == 4
+    for frame in (rows, rows.where("sound")):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "/ peak" in plan and "/ array_max" not in plan
+
+
 def test_long_lists_of_vectors_are_split_into_cells(spark):
     """Links and groups of lists with a second level, against all pairs; one group is far longer than a cell."""
     rng = np.random.default_rng(5)
