op7_embedding_near_dedup: build the tables of code distances by matrix products

Symptom: The Python workers that compare embeddings spent most of their CPU time on the tables of subspace distances and on reading single cells from them.
Evidence: On 51,282 vectors Python took 932 CPU seconds per input GB, of 1,706 in all. A table was made from every single difference between a vector and a code word, and each member picked one cell per query.
Fix: Tables come from one matrix product per subspace and have a row per code word, so a member adds whole rows for all queries at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 334 -> 431 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 4270 -> 2423 s, shuffle 16.56 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 74 -> 78 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 0.6 GB of input CPU 316 -> 357 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -127,6 +127,19 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarra
     return moved, label[moved]
 
 
+def code_distances(residual: np.ndarray, codes: np.ndarray, model: Quantiser) -> np.ndarray:
+    """Squared distances between what ``codes`` stand for (rows) and residuals (columns).
+
+    A subspace's table has a row per code word, so a member copies whole rows for all residuals.
+    The squares of the residuals themselves are the same for every word and are added at the end.
+    """
+    distance = np.zeros((len(codes), len(residual)))
+    for s, (columns, words) in enumerate(zip(model.columns, model.words)):
+        tabulated = (words ** 2).sum(axis=1)[:, None] - 2 * words @ residual[:, columns].T
+        distance += tabulated[codes[:, s]]
+    return distance + (residual ** 2).sum(axis=1)
+
+
 def search_block(queries: pd.DataFrame, members: pd.DataFrame, model: Quantiser, min_cosine: float) -> pd.DataFrame:
     """Links between some queries and the members of one block of a list.
 
@@ -137,11 +150,7 @@ def search_block(queries: pd.DataFrame, members: pd.DataFrame, model: Quantiser,
     x, y = _matrix(queries["unit"]), _matrix(members["unit"])
     codes = np.stack([np.frombuffer(c, np.uint8) for c in members["codes"]])
     residual = x - model.coarse[int(members["cell"].iloc[0]) // MAX_CELLS]
-    distance = np.zeros((len(x), len(y)))
-    for s, (columns, words) in enumerate(zip(model.columns, model.words)):
-        tabulated = ((residual[:, None, columns] - words[None]) ** 2).sum(axis=2)
-        distance += tabulated[:, codes[:, s]]
-    q, m = np.nonzero(distance <= (np.sqrt(2 - 2 * min_cosine) + SLACK) ** 2)
+    q, m = np.nonzero(code_distances(residual, codes, model).T <= (np.sqrt(2 - 2 * min_cosine) + SLACK) ** 2)
     near = np.zeros(len(q), bool)
     for start in range(0, len(q), 100_000):
         part = slice(start, start + 100_000)

@@ -293,6 +293,18 @@ def test_vectors_are_scaled_by_a_peak_found_once(spark):
         assert "/ peak" in plan and "/ array_max" not in plan
 
 
+@pytest.mark.parametrize("width", [1, 5, 40])
+def test_code_distances_are_those_to_the_code_words(width):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(300, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    model = vector_dedup.fit(vectors, 3)
+    _, codes = vector_dedup.encode(vectors, model)
+    meant = np.concatenate([words[codes[:, s]] for s, words in enumerate(model.words)], axis=1)
+    wanted = ((meant[:, None] - vectors[:70]) ** 2).sum(axis=2)
+    assert vector_dedup.code_distances(vectors[:70], codes, model) == pytest.approx(wanted, abs=1e-12)
+
+
 def test_long_lists_of_vectors_are_split_into_cells(spark):
     """Links and groups of lists with a second level, against all pairs; one group is far longer than a cell."""
     rng = np.random.default_rng(5)
